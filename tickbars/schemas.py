@@ -1,6 +1,32 @@
 """Declared schemas of every stored layer and message format."""
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    BooleanType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_TYPES = {
+    "STRING": StringType(),
+    "DOUBLE": DoubleType(),
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "TIMESTAMP": TimestampType(),
+    "BINARY": BinaryType(),
+    "BOOLEAN": BooleanType(),
+}
+
+
+def struct(ddl: str) -> StructType:
+    """StructType of a flat ``name TYPE, ...`` list; every field is nullable."""
+    fields = [part.split() for part in ddl.split(",")]
+    return StructType([StructField(name, _TYPES[kind], True) for name, kind in fields])
 
 TICK_DDL = (
     "event_id STRING, symbol STRING, exchange STRING, price DOUBLE, "
@@ -30,12 +56,12 @@ INSTRUMENT_DDL = (
     "company STRING, watched BOOLEAN"
 )
 
-TICK = StructType.fromDDL(TICK_DDL)
-BAR = StructType.fromDDL(BAR_DDL)
-ANOMALY = StructType.fromDDL(ANOMALY_DDL)
-MESSAGE = StructType.fromDDL(MESSAGE_DDL)
-QUOTE = StructType.fromDDL(QUOTE_DDL)
-INSTRUMENT = StructType.fromDDL(INSTRUMENT_DDL)
+TICK = struct(TICK_DDL)
+BAR = struct(BAR_DDL)
+ANOMALY = struct(ANOMALY_DDL)
+MESSAGE = struct(MESSAGE_DDL)
+QUOTE = struct(QUOTE_DDL)
+INSTRUMENT = struct(INSTRUMENT_DDL)
 
 TICK_COLUMNS = TICK.fieldNames()
 BAR_COLUMNS = BAR.fieldNames()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tickbars import settings
 from tickbars.sources.tables import read_layer
@@ -72,5 +72,5 @@ def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Rows of a batch-keyed layer without the batch number; a layer not written yet is empty."""
-    batch_schema = StructType(schema.fields + StructType.fromDDL(f"{BATCH_COLUMN} BIGINT").fields)
+    batch_schema = StructType(schema.fields + [StructField(BATCH_COLUMN, LongType(), True)])
     return read_layer(spark, path, batch_schema, missing_ok=True).drop(BATCH_COLUMN)
