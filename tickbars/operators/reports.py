@@ -2,7 +2,7 @@
 
 Everything stays a lazy DataFrame: limits become ``TakeOrderedAndProject``
 (each task keeps its own top rows), per-symbol answers are partial
-aggregates, and only the final, bounded result would ever reach the driver.
+aggregates, and only the final, bounded result would ever reach the Spark driver.
 """
 
 from __future__ import annotations
