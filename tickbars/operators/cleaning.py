@@ -78,10 +78,12 @@ def rejected_ticks(ticks: DataFrame, keys: Sequence[str] = DEDUP_KEYS) -> DataFr
     ticks = ticks.select(*TICK_COLUMNS)
     invalid = ticks.filter(~P.valid_tick()).withColumn("reason", P.reject_reason())
     valid = ticks.filter(P.valid_tick())
-    kept = keep_first(valid, keys, TICK_PREFERENCE)
+    copies = count_copies(valid)
+    # The winner of a key is chosen among its distinct rows, which is the same
+    # row as among all its rows, from input already collapsed by the count.
+    kept = keep_first(copies.drop("_copies"), keys, TICK_PREFERENCE)
     rest = [c for c in TICK_COLUMNS if c not in keys]
     winner = kept.select(*keys, F.struct(*rest).alias("_kept"))
-    copies = count_copies(valid)
     losers = (
         copies.join(winner, list(keys), "inner")
         .withColumn("_copies", F.col("_copies") - F.struct(*rest).eqNullSafe(F.col("_kept")).cast("long"))
