@@ -10,6 +10,7 @@ from tickbars.operators import bars as B
 from tickbars.operators import cleaning as C
 from tickbars.operators import ingest as I
 from tickbars.operators import quality as Q
+from tickbars.session import materialize
 from tickbars.sources.tables import read_table
 
 
@@ -101,4 +102,6 @@ def latest_quotes(spark: SparkSession, root: str) -> DataFrame:
 def late_tick_report(spark: SparkSession, root: str, delay_minutes: int = 10) -> DataFrame:
     """Topic records at or behind the watermark of the records that arrived before them."""
     decoded = _decoded(spark, root, keep=("partition", "offset", "timestamp"))
-    return Q.late_tick_report(decoded, delay_minutes)
+    # The report reads the decoded times three times; decode the payloads once.
+    narrow = materialize(decoded.select("partition", "offset", "timestamp", "symbol", "event_time"))
+    return Q.late_tick_report(narrow, delay_minutes)

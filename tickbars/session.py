@@ -10,7 +10,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
@@ -19,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     """Folder for intermediate data, read from the session's checkpoint setting."""
     root = spark.conf.get(CHECKPOINT_DIR_KEY, None)
     if root:
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
     root = spark.sparkContext.getCheckpointDir()
     if root:
@@ -38,3 +40,13 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path under the shared root that no earlier run has used."""
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    Used where a costly input feeds several branches of one plan; the written
+    copy survives the loss of an executor and cuts the lineage.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
