@@ -68,13 +68,19 @@ def bars_from_quotes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomalies_from_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze ticks to bars, each bar scored against all earlier bars of its symbol."""
-    return A.detect_anomalies(bars_from_ticks(spark, root))
+    """Bronze ticks to bars, each bar scored against all earlier bars of its symbol.
+
+    The bars are materialized once, since scoring reads them twice.
+    """
+    return A.detect_anomalies(materialize(bars_from_ticks(spark, root)))
 
 
 def anomalies_from_messages(spark: SparkSession, root: str) -> DataFrame:
-    """Topic records to bars, each bar scored against all earlier bars of its symbol."""
-    return A.detect_anomalies(bars_from_messages(spark, root))
+    """Topic records to bars, each bar scored against all earlier bars of its symbol.
+
+    The bars are materialized once, since scoring reads them twice.
+    """
+    return A.detect_anomalies(materialize(bars_from_messages(spark, root)))
 
 
 def detect_anomalies_expanding(spark: SparkSession, root: str) -> DataFrame:
