@@ -32,3 +32,16 @@ def test_report_sections_match_their_queries(spark):
     counts = gold.record_counts(spark, root).collect()[0]
     assert records == {"metrics_records": counts.metrics_records, "anomaly_records": counts.anomaly_records}
     assert sum(1 for r in report if r.section == "busiest") == 10
+
+
+def test_dashboard_panels_equal_the_single_queries(spark):
+    root = data_root("odd")
+    row = gold.dashboard_refresh(spark, root, symbol=None, n=10).collect()[0]
+    assert [tuple(r) for r in row.bar_table] == [tuple(r) for r in gold.recent_bars(spark, root, n=10).drop("avg_price").collect()]
+    assert [tuple(r) for r in row.latest_records] == [tuple(r) for r in gold.latest_records(spark, root).collect()]
+    assert [tuple(r) for r in row.anomaly_table] == [tuple(r) for r in gold.recent_anomalies(spark, root, n=10).collect()]
+    latest = gold.latest_bar(spark, root).collect()[0]
+    assert (row.latest_window_start, row.latest_close_price) == (latest.window_start, latest.close_price)
+    for measure in ("close_price", "price_change_pct", "total_volume"):
+        series = gold.recent_series(spark, root, measure=measure, n=10).collect()
+        assert [tuple(r) for r in row[f"{measure}_series"]] == [tuple(r) for r in series]

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tickbars import settings
 from tickbars.operators import quality as Q
 from tickbars.operators import reports as R
-from tickbars.schemas import ANOMALY
+from tickbars.functions.ordering import recency
+from tickbars.schemas import ANOMALY, BAR_COLUMNS
 from tickbars.session import fresh_folder
 from tickbars.sources.tables import read_layer, read_table
 
@@ -147,36 +148,72 @@ def _one_row(parts: list[DataFrame]) -> DataFrame:
     return merged.agg(*[F.first(c, ignorenulls=True).alias(c) for c in cols])
 
 
+def _newest(df: DataFrame, columns: list[str], k: int, name: str) -> DataFrame:
+    """The ``k`` newest rows as one array in recency order (a bounded top-k, sorted explicitly)."""
+    lead = ["window_start", "symbol", "exchange"]
+    fields = lead + [c for c in columns if c not in lead]
+    ranked = df.orderBy(*recency(columns)).limit(k)
+    return ranked.agg(F.sort_array(F.collect_list(F.struct(*fields)), asc=False).alias(name))
+
+
+def _project(rows, columns) -> F.Column:
+    return F.transform(rows, lambda r: F.struct(*[r[c].alias(c) for c in columns]))
+
+
+def _series_point(measure: str):
+    def point(r):
+        return F.struct(
+            r["symbol"].alias("symbol"),
+            r["exchange"].alias("exchange"),
+            r["window_start"].alias("window_start"),
+            r[measure].cast("double").alias("value"),
+        )
+
+    return point
+
+
 def dashboard_refresh(spark: SparkSession, root: str, symbol: str | None = None, n: int = settings.DEFAULT_ROWS) -> DataFrame:
     """One refresh of the monitoring dashboard for a symbol (or all) and a row limit, as one row.
 
     Headline anomaly counts, the latest bar and the last-updated time as
-    columns; the three chart series, the bar table, the anomaly table and the
-    latest-records table as arrays of at most ``n`` rows (10 at most for the
-    latest records), each ordered as the dashboard shows it.
+    columns; the three chart series (oldest first), the bar table, the
+    anomaly table and the latest-records table (newest first) as arrays of
+    at most ``n`` rows (10 for the latest records). Every bar panel is a
+    prefix of one recency order, so the newest bars are ranked once and each
+    panel is sliced from that bounded array.
     """
     if not 1 <= n <= 1000:
         raise ValueError("n is a dashboard row limit")
-    bars, anomalies = _bars(spark, root), _anomalies(spark, root)
-    latest = R.latest_bar(bars, symbol).select(
-        *[F.col(c).alias(f"latest_{c}") for c in R.LATEST_BAR_COLUMNS if c != "symbol"]
+    bars, anomalies = R.for_symbol(_bars(spark, root), symbol), R.for_symbol(_anomalies(spark, root), symbol)
+    k = max(n, settings.LATEST_RECORDS_ROWS)
+    newest = F.col("_bars")
+    first = F.try_element_at(newest, F.lit(1))
+    top_n, top_10 = F.slice(newest, 1, n), F.slice(newest, 1, settings.LATEST_RECORDS_ROWS)
+    present = set(BAR_COLUMNS)
+    panels = _newest(bars, BAR_COLUMNS, k, "_bars").select(
+        *[first[c].alias(f"latest_{c}") for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
+        *[
+            F.reverse(F.transform(top_n, _series_point(m))).alias(f"{m}_series")
+            for m in R.SERIES_MEASURES
+        ],
+        _project(top_n, [c for c in DASHBOARD_BAR_COLUMNS if c in present]).alias("bar_table"),
+        _project(top_10, R.LATEST_RECORD_COLUMNS).alias("latest_records"),
+    )
+    found = _newest(anomalies, ANOMALY.fieldNames(), n, "_a").select(
+        _project(F.col("_a"), ANOMALY.fieldNames()).alias("anomaly_table")
     )
     parts = [
         spark.createDataFrame([(symbol, n)], "selected_symbol STRING, row_limit INT"),
-        R.anomaly_kpis(anomalies, symbol),
-        R.data_freshness(bars, symbol),
-        latest,
+        R.anomaly_kpis(anomalies),
+        R.data_freshness(bars),
+        panels,
+        found,
     ]
-    for measure in R.SERIES_MEASURES:
-        series = R.recent_series(bars, measure, symbol, n)
-        parts.append(series.agg(F.collect_list(F.struct(*series.columns)).alias(f"{measure}_series")))
-    table = R.select_available(R.recent_bars(bars, symbol, n), DASHBOARD_BAR_COLUMNS)
-    parts.append(table.agg(F.collect_list(F.struct(*table.columns)).alias("bar_table")))
-    found = R.recent_anomalies(anomalies, symbol, n)
-    parts.append(found.agg(F.collect_list(F.struct(*found.columns)).alias("anomaly_table")))
-    records = R.latest_records(bars, symbol)
-    parts.append(records.agg(F.collect_list(F.struct(*records.columns)).alias("latest_records")))
-    return _one_row(parts)
+    return _one_row(parts).select(
+        "selected_symbol", "row_limit", "total_anomalies", "price_anomalies", "volume_anomalies",
+        "combined_anomalies", "latest_window_end", *[f"latest_{c}" for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
+        *[f"{m}_series" for m in R.SERIES_MEASURES], "bar_table", "anomaly_table", "latest_records",
+    )
 
 
 def gold_analysis_report(spark: SparkSession, root: str, n: int = settings.TOP_ROWS) -> DataFrame:
