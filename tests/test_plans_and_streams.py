@@ -118,3 +118,14 @@ def test_missing_layer_is_empty_and_typed_other_errors_raise(spark):
         f.write("not parquet")
     with pytest.raises(Exception):
         read_layer(spark, broken, BAR, missing_ok=True).collect()
+
+
+def test_quarantine_stream_lists_invalid_rows_with_reasons(spark):
+    rows = [_tick(0, "10:00:00"), ("e1", "AAA", "NSE", 0.0, 1, datetime(2026, 1, 1, 10, 0, 1), "s"),
+            ("e2", None, "NSE", 1.0, 1, datetime(2026, 1, 1, 10, 0, 2), "s")]
+    src = _stage_batches(spark, [rows], TICK)
+    work = tempfile.mkdtemp(prefix="quarantine-")
+    stream = read_layer_stream(spark, src, TICK)
+    write_layer_stream(S.quarantine(stream), f"{work}/out", f"{work}/ck", available_now=True).awaitTermination()
+    got = sorted((r.event_id, r.reason) for r in spark.read.parquet(f"{work}/out").collect())
+    assert got == [("e1", "bad_price"), ("e2", "missing_symbol")]

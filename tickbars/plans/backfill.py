@@ -10,8 +10,9 @@ from tickbars.operators import bars as B
 from tickbars.operators import cleaning as C
 from tickbars.operators import ingest as I
 from tickbars.operators import quality as Q
-from tickbars.session import materialize
-from tickbars.sources.tables import read_table
+from tickbars.schemas import REJECTED
+from tickbars.session import fresh_folder, materialize
+from tickbars.sources.tables import read_layer, read_table
 
 
 def _ticks(spark: SparkSession, root: str) -> DataFrame:
@@ -42,9 +43,15 @@ def clean_ticks(spark: SparkSession, root: str) -> DataFrame:
     return C.clean_ticks(_ticks(spark, root), delay=None)
 
 
-def rejected_ticks(spark: SparkSession, root: str) -> DataFrame:
-    """Quarantine: every Bronze row the Silver stage drops, with its first failing reason."""
-    return C.rejected_ticks(_ticks(spark, root))
+def rejected_ticks(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Quarantine: every Bronze row the Silver stage drops, with its first failing reason.
+
+    The rows are written as a quarantine layer at ``out`` (a fresh folder
+    under the checkpoint folder by default), which is returned.
+    """
+    out = out or fresh_folder(spark, "quarantine")
+    C.rejected_ticks(_ticks(spark, root)).write.mode("errorifexists").parquet(out)
+    return read_layer(spark, out, REJECTED)
 
 
 def stage_counts(spark: SparkSession, root: str) -> DataFrame:

@@ -43,6 +43,7 @@ ANOMALY_DDL = (
     "open_price DOUBLE, close_price DOUBLE, price_change DOUBLE, price_change_pct DOUBLE, "
     "total_volume BIGINT, avg_volume DOUBLE, volume_ratio DOUBLE, anomaly_type STRING"
 )
+REJECTED_DDL = TICK_DDL + ", reason STRING"
 MESSAGE_DDL = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT"
@@ -59,6 +60,7 @@ INSTRUMENT_DDL = (
 TICK = struct(TICK_DDL)
 BAR = struct(BAR_DDL)
 ANOMALY = struct(ANOMALY_DDL)
+REJECTED = struct(REJECTED_DDL)
 MESSAGE = struct(MESSAGE_DDL)
 QUOTE = struct(QUOTE_DDL)
 INSTRUMENT = struct(INSTRUMENT_DDL)

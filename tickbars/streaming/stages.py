@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import settings
+from tickbars.functions.predicates import reject_reason, valid_tick
 from tickbars.operators.anomalies import detect_anomalies
 from tickbars.operators.bars import stream_bars
 from tickbars.operators.cleaning import clean_ticks
@@ -33,6 +34,16 @@ def silver(ticks: DataFrame, delay: str = settings.LATENESS) -> DataFrame:
     return clean_ticks(ticks, delay)
 
 
+def quarantine(ticks: DataFrame) -> DataFrame:
+    """Bronze rows the Silver stage rejects as invalid, with the first failing reason.
+
+    A map-only filter, so it runs on a stream beside Silver without state.
+    Rows dropped as repeated keys are not listed here: a stream forgets them
+    as soon as it drops them; the table form ``rejected_ticks`` lists them too.
+    """
+    return ticks.filter(~valid_tick()).withColumn("reason", reject_reason())
+
+
 def closed_bars(silver_ticks: DataFrame, width: str = settings.BAR_WIDTH, delay: str | None = settings.LATENESS) -> DataFrame:
     """Bars emitted once the watermark passes their end; ``delay=None`` reuses an upstream watermark."""
     return stream_bars(silver_ticks, width, delay)
@@ -104,6 +115,8 @@ def run_stages(
 ) -> LayerPaths:
     """Run topic-to-Bronze, Bronze-to-Silver, Silver-to-bars and bars-to-anomalies as four stream queries.
 
+    A fifth query writes the invalid Bronze rows to a quarantine layer beside Silver.
+
     With ``available_now`` the stages drain one after another, since each sees
     only what its source held when it started; otherwise all four keep running
     on ``trigger`` and the caller stops them.
@@ -121,6 +134,8 @@ def run_stages(
     go(write_layer_stream(bronze(messages), paths.layer("bronze"), paths.checkpoint("bronze"), trigger, available_now))
     ticks = read_layer_stream(spark, paths.layer("bronze"), TICK)
     go(write_layer_stream(silver(ticks), paths.layer("silver"), paths.checkpoint("silver"), trigger, available_now))
+    rejected = quarantine(read_layer_stream(spark, paths.layer("bronze"), TICK))
+    go(write_layer_stream(rejected, paths.layer("quarantine"), paths.checkpoint("quarantine"), trigger, available_now))
     clean = read_layer_stream(spark, paths.layer("silver"), TICK)
     go(write_layer_stream(closed_bars(clean), paths.layer("bars"), paths.checkpoint("bars"), trigger, available_now))
     bars = read_layer_stream(spark, paths.layer("bars"), BAR)
