@@ -129,3 +129,18 @@ def test_quarantine_stream_lists_invalid_rows_with_reasons(spark):
     write_layer_stream(S.quarantine(stream), f"{work}/out", f"{work}/ck", available_now=True).awaitTermination()
     got = sorted((r.event_id, r.reason) for r in spark.read.parquet(f"{work}/out").collect())
     assert got == [("e1", "bad_price"), ("e2", "missing_symbol")]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_bronze_to_silver_keeps_one_valid_row_per_clean_key(spark, folder):
+    from tickbars.functions.predicates import valid_tick
+    from tickbars.plans import streams
+
+    root = data_root(folder)
+    silver = streams.bronze_to_silver(spark, root)
+    clean = backfill.clean_ticks(spark, root)
+    keys = sorted((r.symbol, r.event_time) for r in silver.select("symbol", "event_time").collect())
+    assert keys == sorted((r.symbol, r.event_time) for r in clean.select("symbol", "event_time").collect())
+    assert silver.filter(~valid_tick()).count() == 0
+    bronze = spark.read.parquet(f"{root}/bronze_ticks.parquet")
+    assert silver.join(bronze, silver.columns, "left_anti").count() == 0
