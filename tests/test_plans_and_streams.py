@@ -143,4 +143,5 @@ def test_bronze_to_silver_keeps_one_valid_row_per_clean_key(spark, folder):
     assert keys == sorted((r.symbol, r.event_time) for r in clean.select("symbol", "event_time").collect())
     assert silver.filter(~valid_tick()).count() == 0
     bronze = spark.read.parquet(f"{root}/bronze_ticks.parquet")
-    assert silver.join(bronze, silver.columns, "left_anti").count() == 0
+    same_row = [silver[c].eqNullSafe(bronze[c]) for c in silver.columns]
+    assert silver.join(bronze, same_row, "left_anti").count() == 0
