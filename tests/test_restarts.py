@@ -50,3 +50,17 @@ def test_bars_across_a_restart_equal_one_run(spark):
     got = sorted(map(tuple, spark.read.schema(BAR).parquet(f"{split}/bars").collect()))
     want = sorted(map(tuple, spark.read.schema(BAR).parquet(f"{whole}/bars").collect()))
     assert got == want and len(want) > 0
+
+
+def test_continuous_stages_can_be_stopped(spark):
+    work = tempfile.mkdtemp(prefix="continuous-")
+    topic = f"{work}/topic"
+    spark.createDataFrame([], "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
+                          "timestamp TIMESTAMP, timestampType INT").write.parquet(topic)
+    run = S.run_stages(spark, topic, f"{work}/stages", trigger="1 second", available_now=False)
+    try:
+        assert len(run.queries) == 5 and all(q.isActive for q in run.queries)
+    finally:
+        for q in run.queries:
+            q.stop()
+    assert not any(q.isActive for q in run.queries)

@@ -8,7 +8,7 @@ checkpoint, so each can be restarted and resumes where it stopped.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -94,9 +94,10 @@ def start_anomalies(
 
 @dataclass(frozen=True)
 class LayerPaths:
-    """Where the chained stages keep their layers and checkpoints."""
+    """Where the chained stages keep their layers and checkpoints, and the queries still running."""
 
     root: str
+    queries: list[StreamingQuery] = field(default_factory=list)
 
     def layer(self, name: str) -> str:
         return f"{self.root}/layers/{name}"
@@ -119,16 +120,15 @@ def run_stages(
 
     With ``available_now`` the stages drain one after another, since each sees
     only what its source held when it started; otherwise all four keep running
-    on ``trigger`` and the caller stops them.
+    on ``trigger`` and the caller stops them through ``LayerPaths.queries``.
     """
     paths = LayerPaths(root)
-    queries = []
 
     def go(q: StreamingQuery) -> None:
         if available_now:
             q.awaitTermination()
         else:
-            queries.append(q)
+            paths.queries.append(q)
 
     messages = read_topic_folder(spark, topic_path, glob=topic_glob)
     go(write_layer_stream(bronze(messages), paths.layer("bronze"), paths.checkpoint("bronze"), trigger, available_now))
