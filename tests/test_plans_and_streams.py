@@ -145,3 +145,32 @@ def test_bronze_to_silver_keeps_one_valid_row_per_clean_key(spark, folder):
     bronze = spark.read.parquet(f"{root}/bronze_ticks.parquet")
     same_row = [silver[c].eqNullSafe(bronze[c]) for c in silver.columns]
     assert silver.join(bronze, same_row, "left_anti").count() == 0
+
+
+@pytest.mark.parametrize(
+    "job, scans, shuffles",
+    [
+        (backfill.bars_from_ticks, 1, 2),
+        (backfill.bars_from_messages, 1, 2),
+        (backfill.clean_ticks, 1, 1),
+        (gold.symbol_summary, 1, 2),
+        (gold.latest_bar_per_symbol, 1, 1),
+        (gold.dashboard_refresh, 4, None),
+    ],
+    ids=lambda v: getattr(v, "__name__", str(v)),
+)
+def test_scan_and_shuffle_counts(spark, job, scans, shuffles):
+    text = plan(job(spark, data_root("sf0.001")))
+    physical = text.split("\n\n")[0]
+    assert physical.count("Scan parquet") == scans
+    if shuffles is not None:
+        assert physical.count("Exchange") - physical.count("BroadcastExchange") == shuffles
+
+
+def test_per_symbol_baseline_is_broadcast_when_small(spark):
+    assert "BroadcastHashJoin" in plan(backfill.detect_anomalies_cutoff(spark, data_root("sf0.001")))
+
+
+def test_scoring_derived_bars_reads_ticks_once(spark):
+    text = plan(backfill.anomalies_from_ticks(spark, data_root("sf0.001")))
+    assert "Scan parquet" not in text.split("\n\n")[0]
