@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timedelta
 
+import pytest
+
 from tickbars.schemas import BAR, TICK
 from tickbars.sources.layers import read_layer_stream, write_layer_stream
 from tickbars.streaming import stages as S
@@ -59,8 +61,36 @@ def test_continuous_stages_can_be_stopped(spark):
                           "timestamp TIMESTAMP, timestampType INT").write.parquet(topic)
     run = S.run_stages(spark, topic, f"{work}/stages", trigger="1 second", available_now=False)
     try:
-        assert len(run.queries) == 5 and all(q.isActive for q in run.queries)
+        assert len(run.queries) == 6 and all(q.isActive for q in run.queries)
     finally:
         for q in run.queries:
             q.stop()
     assert not any(q.isActive for q in run.queries)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollup_baseline_equals_the_full_rescan(spark, folder):
+    from pyspark.sql import functions as F
+
+    from tests.conftest import data_root, spark_rows
+    from tickbars.schemas import ANOMALY, DAILY_VOLUME
+    from tickbars.sources.layers import read_batches
+    from tickbars.sources.tables import read_table
+
+    bars = read_table(spark, data_root(folder), "minute_bars").withColumn(
+        "_day", F.floor(F.unix_micros("window_start") / 86_400_000_000)
+    )
+    days = sorted(r[0] for r in bars.select("_day").distinct().collect())
+    work = tempfile.mkdtemp(prefix="rollup-")
+    stored, rollup = f"{work}/bars", f"{work}/volume_by_day"
+    for day in days:
+        bars.filter(F.col("_day") == day).drop("_day").write.mode("append").parquet(stored)
+        _run(spark, S.volume_rollup, stored, rollup, f"{work}/ck-rollup", BAR)
+        S.start_anomalies(read_layer_stream(spark, stored, BAR), stored, f"{work}/rolled", f"{work}/ck-rolled",
+                          available_now=True, rollup_path=rollup).awaitTermination()
+        S.start_anomalies(read_layer_stream(spark, stored, BAR), stored, f"{work}/full", f"{work}/ck-full",
+                          available_now=True).awaitTermination()
+    assert spark.read.schema(DAILY_VOLUME).parquet(rollup).count() > 0
+    rolled = spark_rows(read_batches(spark, f"{work}/rolled", ANOMALY))
+    full = spark_rows(read_batches(spark, f"{work}/full", ANOMALY))
+    assert sorted(rolled, key=repr) == sorted(full, key=repr) and len(full) > 0

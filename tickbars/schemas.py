@@ -44,6 +44,7 @@ ANOMALY_DDL = (
     "total_volume BIGINT, avg_volume DOUBLE, volume_ratio DOUBLE, anomaly_type STRING"
 )
 REJECTED_DDL = TICK_DDL + ", reason STRING"
+DAILY_VOLUME_DDL = "symbol STRING, day_start TIMESTAMP, day_end TIMESTAMP, volume_sum BIGINT, bar_count BIGINT"
 MESSAGE_DDL = (
     "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
     "timestamp TIMESTAMP, timestampType INT"
@@ -61,6 +62,7 @@ TICK = struct(TICK_DDL)
 BAR = struct(BAR_DDL)
 ANOMALY = struct(ANOMALY_DDL)
 REJECTED = struct(REJECTED_DDL)
+DAILY_VOLUME = struct(DAILY_VOLUME_DDL)
 MESSAGE = struct(MESSAGE_DDL)
 QUOTE = struct(QUOTE_DDL)
 INSTRUMENT = struct(INSTRUMENT_DDL)

@@ -4,6 +4,9 @@
 BAR_WIDTH = "1 minute"
 LATENESS = "10 minutes"
 
+# How late a bar may be stored and still enter the daily volume rollup.
+ROLLUP_LATENESS = "1 day"
+
 # Anomaly thresholds: absolute percentage move of a bar, and bar volume over
 # the symbol's historical mean bar volume.
 PRICE_MOVE_PCT = 1.0

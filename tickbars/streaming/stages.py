@@ -15,12 +15,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import settings
 from tickbars.functions.predicates import reject_reason, valid_tick
-from tickbars.operators.anomalies import detect_anomalies
+from tickbars.operators.anomalies import daily_volume, detect_anomalies
 from tickbars.operators.bars import stream_bars
 from tickbars.operators.cleaning import clean_ticks
 from tickbars.operators.ingest import decode_ticks
-from tickbars.schemas import BAR, TICK
+from tickbars.schemas import BAR, DAILY_VOLUME, TICK
 from tickbars.sources.layers import append_batch, read_layer_stream, write_layer_stream
+from tickbars.sources.tables import read_layer
 from tickbars.sources.topic import read_topic_folder
 
 
@@ -54,6 +55,11 @@ def clean_bars(ticks: DataFrame, width: str = settings.BAR_WIDTH, delay: str = s
     return closed_bars(silver(ticks, delay), width, delay=None)
 
 
+def volume_rollup(bars: DataFrame, lateness: str = settings.ROLLUP_LATENESS) -> DataFrame:
+    """Stream of closed days of the daily volume rollup, one row per (symbol, day), append-only."""
+    return daily_volume(bars, lateness)
+
+
 def start_anomalies(
     bars: DataFrame,
     history_path: str,
@@ -64,12 +70,15 @@ def start_anomalies(
     history_glob: str | None = None,
     price_pct: float = settings.PRICE_MOVE_PCT,
     volume_ratio: float = settings.VOLUME_RATIO,
+    rollup_path: str | None = None,
 ) -> StreamingQuery:
     """Score every non-empty micro-batch of bars against the stored bars and store its anomalies.
 
     The baseline is the stored history before the batch's earliest window.
-    Each batch is written under its batch number, so a replayed batch replaces
-    its own rows instead of adding them again.
+    With ``rollup_path`` (the layer of ``volume_rollup``), closed days come
+    from the rollup and only the bars after them are scanned. Each batch is
+    written under its batch number, so a replayed batch replaces its own rows
+    instead of adding them again.
     """
     spark = bars.sparkSession
 
@@ -82,7 +91,8 @@ def start_anomalies(
             if history_glob:
                 reader = reader.option("pathGlobFilter", history_glob)
             history = reader.parquet(history_path)
-            anomalies = detect_anomalies(batch, history, price_pct, volume_ratio)
+            rollup = read_layer(spark, rollup_path, DAILY_VOLUME, missing_ok=True) if rollup_path else None
+            anomalies = detect_anomalies(batch, history, price_pct, volume_ratio, rollup)
             append_batch(anomalies, out_path, batch_id)
         finally:
             batch.unpersist()
@@ -116,7 +126,9 @@ def run_stages(
 ) -> LayerPaths:
     """Run topic-to-Bronze, Bronze-to-Silver, Silver-to-bars and bars-to-anomalies as four stream queries.
 
-    A fifth query writes the invalid Bronze rows to a quarantine layer beside Silver.
+    A fifth query writes the invalid Bronze rows to a quarantine layer beside
+    Silver, and a sixth keeps the daily volume rollup the anomaly stage reads
+    instead of rescanning every stored bar.
 
     With ``available_now`` the stages drain one after another, since each sees
     only what its source held when it started; otherwise all four keep running
@@ -138,10 +150,14 @@ def run_stages(
     go(write_layer_stream(rejected, paths.layer("quarantine"), paths.checkpoint("quarantine"), trigger, available_now))
     clean = read_layer_stream(spark, paths.layer("silver"), TICK)
     go(write_layer_stream(closed_bars(clean), paths.layer("bars"), paths.checkpoint("bars"), trigger, available_now))
+    rollup = paths.layer("volume_by_day")
+    days = volume_rollup(read_layer_stream(spark, paths.layer("bars"), BAR))
+    go(write_layer_stream(days, rollup, paths.checkpoint("volume_by_day"), trigger, available_now))
     bars = read_layer_stream(spark, paths.layer("bars"), BAR)
     go(
         start_anomalies(
-            bars, paths.layer("bars"), paths.layer("anomalies"), paths.checkpoint("anomalies"), trigger, available_now
+            bars, paths.layer("bars"), paths.layer("anomalies"), paths.checkpoint("anomalies"), trigger, available_now,
+            rollup_path=rollup,
         )
     )
     return paths
