@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickbars import settings
 from tickbars.functions.ordering import recency
+from tickbars.operators import anomalies as A
 from tickbars.operators import quality as Q
 from tickbars.operators import reports as R
 from tickbars.schemas import ANOMALY, BAR_COLUMNS
@@ -116,6 +117,11 @@ def latest_records(spark: SparkSession, root: str, symbol: str | None = None) ->
     return R.latest_records(_bars(spark, root), symbol)
 
 
+def daily_volume_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Volume sum and bar count per symbol and UTC day of the stored bars, the anomaly baseline's rollup."""
+    return A.daily_volume(_bars(spark, root))
+
+
 def bar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return Q.bar_consistency_check(_bars(spark, root))
 
