@@ -228,3 +228,26 @@ def test_valid_tick_rejects_non_finite_prices(spark):
     assert flags == [True, False, False, False, False, False]
     ticks = spark.createDataFrame([("e", "X", None, 1.0, 0, ts("2026-01-01 10:00:00"), None)], TICK)
     assert ticks.filter(valid_tick()).count() == 1
+
+
+def test_late_report_splits_a_burst_and_matches_brute_force(spark):
+    from datetime import timedelta
+
+    from tickbars.operators.quality import late_tick_report
+
+    arrival = ts("2026-03-02 04:00:00")
+    base = ts("2026-03-02 03:40:00")
+    # Made-up burst: 400 messages with one broker timestamp, event times jumping back and forth.
+    rows = [(i % 2, i, "X", base + timedelta(seconds=(i * 37) % 1500), arrival) for i in range(400)]
+    rows += [(0, 1000, "Y", None, arrival + timedelta(seconds=1)), (1, 1000, "Y", base, arrival + timedelta(seconds=2))]
+    df = spark.createDataFrame(rows, "partition INT, offset BIGINT, symbol STRING, event_time TIMESTAMP, timestamp TIMESTAMP")
+    got = sorted((r.partition, r.offset, r.watermark) for r in late_tick_report(df, 10, slices=4).collect())
+    ordered = sorted(rows, key=lambda r: (r[4], r[0], r[1]))
+    want, high = [], None
+    for part, off, _, et, _ in ordered:
+        mark = None if high is None else high - timedelta(minutes=10)
+        if et is not None and mark is not None and et <= mark:
+            want.append((part, off, mark))
+        if et is not None:
+            high = et if high is None else max(high, et)
+    assert got == sorted(want) and len(want) > 0
