@@ -251,3 +251,10 @@ def test_late_report_splits_a_burst_and_matches_brute_force(spark):
         if et is not None:
             high = et if high is None else max(high, et)
     assert got == sorted(want) and len(want) > 0
+
+
+def test_repeated_bars_count_and_are_scored_each_time(spark):
+    m0 = ("X", "NSE", ts("2026-01-01 10:00:00"), ts("2026-01-01 10:01:00"), 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0, 100, 1)
+    m1 = ("X", "NSE", ts("2026-01-01 10:01:00"), ts("2026-01-01 10:02:00"), 1.0, 1.0, 1.0, 1.02, 1.0, 0.02, 2.0, 50, 1)
+    out = A.detect_anomalies(spark.createDataFrame([m0, m0, m0, m1, m1], BAR)).collect()
+    assert [(r.window_start.minute, r.avg_volume, r.volume_ratio, r.anomaly_type) for r in out] == [(1, 100.0, 0.5, "PRICE")] * 2
