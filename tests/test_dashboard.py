@@ -45,3 +45,11 @@ def test_dashboard_panels_equal_the_single_queries(spark):
     for measure in ("close_price", "price_change_pct", "total_volume"):
         series = gold.recent_series(spark, root, measure=measure, n=10).collect()
         assert [tuple(r) for r in row[f"{measure}_series"]] == [tuple(r) for r in series]
+
+
+def test_command_line_lists_every_job():
+    from tickbars.__main__ import jobs
+
+    names = set(jobs())
+    assert {"bars_from_messages", "dashboard_refresh", "run_all_stages", "daily_volume_rollup"} <= names
+    assert len(names) >= 47
