@@ -4,7 +4,7 @@
 
 Parameters are passed to the job as keyword arguments (numbers are converted,
 ``none`` means None). The result is written to OUT as Parquet; OUT must not
-exist yet.
+exist yet. The Spark web UI stays off unless ``--ui`` is given.
 """
 
 from __future__ import annotations
@@ -48,9 +48,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding <table>.parquet for each stored table")
     parser.add_argument("out", help="where to write the result as Parquet")
     parser.add_argument("params", nargs="*", help="name=value keyword arguments of the job")
+    parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
     kwargs = dict((p.split("=", 1)[0], _value(p.split("=", 1)[1])) for p in args.params)
-    spark = SparkSession.builder.appName(f"tickbars-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"tickbars-{args.job}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     known[args.job](spark, args.root, **kwargs).write.mode("errorifexists").parquet(args.out)
 
 
