@@ -156,6 +156,8 @@ def test_bronze_to_silver_keeps_one_valid_row_per_clean_key(spark, folder):
         (gold.symbol_summary, 1, 2),
         (gold.latest_bar_per_symbol, 1, 1),
         (gold.dashboard_refresh, 4, None),
+        (gold.bar_consistency_check, 1, None),
+        (backfill.detect_anomalies_expanding, 2, None),
     ],
     ids=lambda v: getattr(v, "__name__", str(v)),
 )

@@ -47,16 +47,18 @@ def count_copies(df: DataFrame, name: str = "_copies") -> DataFrame:
 def expand_copies(df: DataFrame, copies: str = "_copies", chunk: int = EXPAND_CHUNK) -> DataFrame:
     """Inverse of ``count_copies``: each row repeated ``copies`` times, column dropped.
 
-    A row with more than ``chunk`` copies is first split into chunks that are
-    spread over tasks, so one huge group does not expand in a single task.
+    Each row is first cut into chunks of at most ``chunk`` copies, and the
+    chunks are spread over tasks by a hash of the row and chunk number, so a
+    huge group expands in many tasks. The shuffle carries the collapsed rows
+    (one per chunk), and ``df`` is read once.
     """
     cols = [c for c in df.columns if c != copies]
     n = F.col(copies)
-    small = df.filter(n <= chunk).select(*cols, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("_i"))
-    big = (
-        df.filter(n > chunk)
-        .select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), ((n - 1) / chunk).cast("int"))).alias("_c"))
-        .repartition(F.xxhash64(*cols, "_c"))
-        .select(*cols, F.explode(F.sequence(F.lit(1), F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int"))).alias("_i"))
+    last_chunk = F.floor((n - 1) / chunk).cast("int")
+    chunks = df.filter(n > 0).select(*cols, n.alias("_n"), F.explode(F.sequence(F.lit(0), last_chunk)).alias("_c"))
+    size = F.least(F.lit(chunk), F.col("_n") - F.col("_c") * chunk).cast("int")
+    return (
+        chunks.repartition(F.xxhash64(*cols, "_c"))
+        .select(*cols, F.explode(F.sequence(F.lit(1), size)).alias("_i"))
+        .select(*cols)
     )
-    return small.unionByName(big).select(*cols)
