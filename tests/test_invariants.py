@@ -53,3 +53,21 @@ def test_per_symbol_answers_equal_the_selected_answer(spark):
     assert [tuple(r)[2:] for r in ranked.filter(F.col("symbol") == symbol).orderBy("rank").collect()] == [
         tuple(r)[1:] for r in R.recent_bars(bars, symbol, 10).collect()
     ]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cross_query_laws(spark, folder):
+    from tickbars.plans import backfill, gold
+
+    root = data_root(folder)
+    per_symbol = gold.anomaly_kpis_per_symbol(spark, root).collect()
+    total = gold.anomaly_kpis(spark, root).collect()[0]
+    assert tuple(sum(getattr(r, c) for r in per_symbol) for c in total.asDict()) == tuple(total)
+    counts = gold.anomaly_counts(spark, root).collect()
+    assert sum(r.anomaly_count for r in counts) == gold.record_counts(spark, root).collect()[0].anomaly_records
+    freshest = max(r.latest_window_end for r in gold.freshness_per_symbol(spark, root).collect())
+    assert freshest == gold.data_freshness(spark, root).collect()[0].latest_window_end
+    assert backfill.dedup_ticks_per_exchange(spark, root).count() >= backfill.dedup_ticks(spark, root).count()
+    stages = backfill.stage_counts(spark, root).collect()[0]
+    assert stages.raw_ticks >= stages.valid_ticks >= stages.clean_ticks >= stages.bars >= stages.multi_tick_bars
+    assert stages.clean_ticks == backfill.clean_ticks(spark, root).count()
