@@ -176,3 +176,12 @@ def test_per_symbol_baseline_is_broadcast_when_small(spark):
 def test_scoring_derived_bars_reads_ticks_once(spark):
     text = plan(backfill.anomalies_from_ticks(spark, data_root("sf0.001")))
     assert "Scan parquet" not in text.split("\n\n")[0]
+
+
+def test_time_filters_push_down_on_written_layers(spark):
+    from pyspark.sql import functions as F
+
+    out = os.path.join(tempfile.mkdtemp(prefix="layer-"), "bars")
+    backfill.bars_from_ticks(spark, data_root("sf0.001")).write.parquet(out)
+    stored = spark.read.schema(BAR).parquet(out).filter(F.col("window_start") < F.lit("2026-03-04T00:00:00Z").cast("timestamp"))
+    assert "LessThan(window_start," in plan(stored)
