@@ -53,3 +53,12 @@ def test_command_line_lists_every_job():
     names = set(jobs())
     assert {"bars_from_messages", "dashboard_refresh", "run_all_stages", "daily_volume_rollup"} <= names
     assert len(names) >= 47
+
+
+def test_report_summary_equals_symbol_summary(spark):
+    root = data_root("odd")
+    report = gold.gold_analysis_report(spark, root).collect()
+    summary = {(r.symbol, r.metric): r.value for r in report if r.section == "summary"}
+    for row in gold.symbol_summary(spark, root).collect():
+        for metric in ("avg_price", "lowest_price", "highest_price", "total_volume"):
+            assert summary[(row.symbol, metric)] == float(getattr(row, metric))

@@ -258,3 +258,39 @@ def test_repeated_bars_count_and_are_scored_each_time(spark):
     m1 = ("X", "NSE", ts("2026-01-01 10:01:00"), ts("2026-01-01 10:02:00"), 1.0, 1.0, 1.0, 1.02, 1.0, 0.02, 2.0, 50, 1)
     out = A.detect_anomalies(spark.createDataFrame([m0, m0, m0, m1, m1], BAR)).collect()
     assert [(r.window_start.minute, r.avg_volume, r.volume_ratio, r.anomaly_type) for r in out] == [(1, 100.0, 0.5, "PRICE")] * 2
+
+
+def test_topic_folder_keeps_a_key_on_one_partition(spark):
+    import tempfile
+
+    from tickbars.sources.topic import write_topic_folder
+
+    ticks = spark.createDataFrame(
+        [(f"e{i}", sym, "NSE", 1.0, 1, ts("2026-01-01 10:00:00"), "s") for i, sym in enumerate(["A", "B", "A", None, "B", "A"])],
+        TICK,
+    )
+    folder = tempfile.mkdtemp(prefix="topic-")
+    write_topic_folder(I.encode_ticks(ticks), folder)
+    rows = spark.read.parquet(folder).collect()
+    by_key = {}
+    for r in rows:
+        by_key.setdefault(None if r.key is None else bytes(r.key), set()).add(r.partition)
+    assert len(rows) == 6 and all(len(parts) == 1 for parts in by_key.values())
+    assert {r.topic for r in rows} == {"market_ticks"}
+
+
+def test_latest_quote_ties_put_nan_above_numbers(spark):
+    t = ts("2026-03-02 04:00:00")
+    polls = spark.createDataFrame(
+        [("ABCD.NS", t, 10.0, 5.0, t), ("ABCD.NS", t, NAN, 1.0, t), ("ABCD.NS", t, 11.0, 9.0, t),
+         ("WXYZ.NS", t, 1.0, 1.0, t), ("NOPE.NS", t, 1.0, 1.0, t)],
+        "ticker STRING, bar_time TIMESTAMP, close DOUBLE, volume DOUBLE, polled_at TIMESTAMP",
+    )
+    instruments = spark.createDataFrame(
+        [(1, "ABCD.NS", "ABCD", "NSE", "Made-up Co", True), (2, "WXYZ.NS", "WXYZ", "NSE", "Other Co", True),
+         (3, "NOPE.NS", "NOPE", "NSE", "Unwatched Co", False), (4, "IDLE.NS", "IDLE", "NSE", "Idle Co", True)],
+        "instrument_id BIGINT, ticker STRING, symbol STRING, exchange STRING, company STRING, watched BOOLEAN",
+    )
+    got = {r.ticker: r for r in I.latest_quotes(polls, instruments).collect()}
+    assert set(got) == {"ABCD.NS", "WXYZ.NS"}
+    assert got["ABCD.NS"].close != got["ABCD.NS"].close and got["ABCD.NS"].volume == 1.0
