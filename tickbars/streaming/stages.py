@@ -1,9 +1,11 @@
-"""The four stream stages and their chaining through stored layers.
+"""The stream stages and their chaining through stored layers.
 
 topic -> Bronze (decode, keep every message) -> Silver (validate, watermark,
 deduplicate) -> bars (closed 1-minute windows) -> anomalies (each micro-batch
-scored against the stored bars). Each stage is its own query with its own
-checkpoint, so each can be restarted and resumes where it stopped.
+scored against the stored bars). Beside them, a quarantine stage keeps the
+invalid Bronze rows and a rollup stage keeps closed days of bar volume for the
+anomaly baseline. Each stage is its own query with its own checkpoint, so each
+can be restarted and resumes where it stopped.
 """
 
 from __future__ import annotations
