@@ -133,7 +133,7 @@ def run_stages(
     instead of rescanning every stored bar.
 
     With ``available_now`` the stages drain one after another, since each sees
-    only what its source held when it started; otherwise all four keep running
+    only what its source held when it started; otherwise all of them keep running
     on ``trigger`` and the caller stops them through ``LayerPaths.queries``.
     """
     paths = LayerPaths(root)
