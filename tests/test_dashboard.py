@@ -62,3 +62,11 @@ def test_report_summary_equals_symbol_summary(spark):
     for row in gold.symbol_summary(spark, root).collect():
         for metric in ("avg_price", "lowest_price", "highest_price", "total_volume"):
             assert summary[(row.symbol, metric)] == float(getattr(row, metric))
+
+
+def test_command_line_types_parameters_like_their_defaults():
+    from tickbars.__main__ import _value
+
+    assert _value("50", 30) == 50 and isinstance(_value("50", 30), int)
+    assert _value("1234", None) == "1234" and _value("none", None) is None
+    assert _value("2.5", 1.0) == 2.5

@@ -2,8 +2,8 @@
 
     python -m tickbars JOB ROOT OUT [name=value ...]
 
-Parameters are passed to the job as keyword arguments (numbers are converted,
-``none`` means None). The result is written to OUT as Parquet; OUT must not
+Parameters are passed to the job as keyword arguments, typed like the job's
+defaults (``none`` means None). The result is written to OUT as Parquet; OUT must not
 exist yet. The Spark web UI stays off unless ``--ui`` is given.
 """
 
@@ -30,14 +30,14 @@ def jobs() -> dict:
     return found
 
 
-def _value(text: str):
+def _value(text: str, default):
+    """A parameter value typed like the job's default for it; ``none`` means None."""
     if text.lower() == "none":
         return None
-    for kind in (int, float):
-        try:
-            return kind(text)
-        except ValueError:
-            pass
+    if isinstance(default, bool):
+        return text.lower() in ("1", "true", "yes")
+    if isinstance(default, (int, float)):
+        return type(default)(text)
     return text
 
 
@@ -50,7 +50,13 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("params", nargs="*", help="name=value keyword arguments of the job")
     parser.add_argument("--ui", action="store_true", help="serve the Spark web UI while the job runs")
     args = parser.parse_args(argv)
-    kwargs = dict((p.split("=", 1)[0], _value(p.split("=", 1)[1])) for p in args.params)
+    defaults = {k: v.default for k, v in inspect.signature(known[args.job]).parameters.items()}
+    kwargs = {}
+    for pair in args.params:
+        name, text = pair.split("=", 1)
+        if name not in defaults:
+            parser.error(f"{args.job} has no parameter {name}")
+        kwargs[name] = _value(text, defaults[name])
     builder = SparkSession.builder.appName(f"tickbars-{args.job}")
     if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")
