@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickbars.llm import packing, records
+from tickbars.llm import contamination, packing, records
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -24,3 +25,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(table(spark, root, "documents"), tokenizer_path(), capacity=2048, end_id=0)
     return packing.pack(pieces, capacity=2048)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """How much of each document lies in passages of ten words or more of benchmark items, and of which items."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = contamination.find_items(docs, table(spark, root, "benchmark"), window=10)
+    hit = contamination.n_hit()
+    return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
