@@ -14,15 +14,24 @@ ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string"
          "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string())}
 
 
-def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
-    """``df.mapInArrow``; in local mode the tasks find this package wherever Python was started.
+def _reachable(df: DataFrame) -> DataFrame:
+    """In local mode, let the tasks find this package wherever Python was started.
 
     On a cluster the package is installed or passed with ``--py-files``, like any other.
     """
     context = df.sparkSession.sparkContext
     if context.master.startswith("local["):
         context.environment["PYTHONPATH"] = os.path.dirname(os.path.dirname(tickbars.__file__))
-    return df.mapInArrow(function, schema)
+    return df
+
+
+def map_batches(df: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str) -> DataFrame:
+    return _reachable(df).mapInArrow(function, schema)
+
+
+def map_groups(df: DataFrame, keys: list[str], function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``function`` over the rows of each group; the groups must have a bounded size."""
+    return _reachable(df).groupBy(*keys).applyInArrow(function, schema)
 
 
 def batch_of(schema: str, columns: Sequence) -> pa.RecordBatch:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, packing, records
+from tickbars.llm import contamination, near_duplicates, packing, records
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -34,3 +34,8 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     hit = contamination.n_hit()
     return found.select("doc_id", "n_words", hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hit > 0).alias("contaminated"))
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that each document belongs to, by five-word shingles."""
+    return near_duplicates.near_duplicates(table(spark, root, "documents"), n=5, percent=75)
