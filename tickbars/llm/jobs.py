@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, near_duplicates, packing, records
+from tickbars.llm import contamination, language, near_duplicates, packing, records
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -39,3 +39,16 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that each document belongs to, by five-word shingles."""
     return near_duplicates.near_duplicates(table(spark, root, "documents"), n=5, percent=75)
+
+
+def held_out(modulus: int, remainder: int):
+    """Rows kept apart for evaluation: a fixed share of the document ids."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % modulus == remainder
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """The language of each document, by models that have not seen a quarter of them."""
+    docs = table(spark, root, "documents").select("doc_id", "text", "lang")
+    languages = language.learn_languages(docs.where(~held_out(4, 2)))
+    found = language.predict_language(docs.select("doc_id", "text"), languages)
+    return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "bits_per_letter", "rejected")
