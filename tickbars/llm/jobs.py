@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, language, near_duplicates, packing, records
+from tickbars.llm import contamination, language, near_duplicates, packing, records, toxicity
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -52,3 +52,11 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     languages = language.learn_languages(docs.where(~held_out(4, 2)))
     found = language.predict_language(docs.select("doc_id", "text"), languages)
     return found.select("doc_id", held_out(4, 2).alias("held_out"), "lang_pred", "score", "bits_per_letter", "rejected")
+
+
+def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a classifier that has not seen a fifth of the labels."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    labelled = docs.where(~held_out(5, 0)).join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
+    found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled))
+    return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")

@@ -7,7 +7,6 @@ letter; a text that even this model finds far stranger than the texts it has lea
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickbars.llm.batches import batch_of, map_batches
 from tickbars.llm.letters import WordResults, gram_hashes, letter_words, spelled
@@ -161,11 +161,6 @@ def predict_language(docs: DataFrame, languages: Languages) -> DataFrame:
             done = batch_of(PREDICTED, [np.concatenate(x) for x in zip(*found)])
             yield pa.RecordBatch.from_arrays([batch["doc"], *done.columns], names=["doc", *added])
 
-    return map_batches(packed, predict, _schema(packed, PREDICTED)).select("doc.*", *added)
+    schema = StructType([packed.schema["doc"], *StructType.fromDDL(PREDICTED)])
+    return map_batches(packed, predict, schema).select("doc.*", *added)
 
-
-def _schema(packed: DataFrame, added: str):
-    """The struct column ``doc`` followed by the added ones."""
-    from pyspark.sql.types import StructType
-
-    return StructType([packed.schema["doc"], *StructType.fromDDL(added)])
