@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 import tickbars
+from tickbars.session import fresh_folder
 
 ARROW = {"long": pa.int64(), "int": pa.int32(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(),
          "binary": pa.binary(), "array<long>": pa.list_(pa.int64()), "array<int>": pa.list_(pa.int32()), "array<string>": pa.list_(pa.string())}
@@ -38,3 +39,10 @@ def batch_of(schema: str, columns: Sequence) -> pa.RecordBatch:
     """A batch with one list or array per column of ``schema`` ("name type, ...")."""
     fields = [x.split(maxsplit=1) for x in schema.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(c, ARROW[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
+
+
+def stored(df: DataFrame, label: str = "step") -> DataFrame:
+    """Compute ``df`` once, as a table in the shared folder that every executor reads."""
+    path = fresh_folder(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

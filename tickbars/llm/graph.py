@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.session import materialize
+from tickbars.llm.batches import stored
 
 #: Copies of each node's smallest neighbour, so that a node with very many links is joined by several tasks.
 SPREAD = 16
@@ -26,16 +26,16 @@ def components(links: DataFrame) -> DataFrame:
     node it can see, which ends after about as many rounds as the logarithm of the longest
     path. Links to itself and nulls are ignored.
     """
-    edges = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
-    edges, before = materialize(edges), None
+    edges = stored(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct())
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        large = _with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
-        seen = _with_least(materialize(large))
-        small = seen.select("a", F.col("least").alias("b")).unionByName(seen.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
-        edges = materialize(small.distinct())
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b") % (1 << 40))).first()
-        if now == before:
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
-                edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        before = now
+        large = stored(_with_least(both).where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct())
+        small = _with_least(large)
+        small = small.select("a", F.col("least").alias("b")).unionByName(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
+        edges = stored(small.distinct())
+        # Done once every node has one edge, to a node that has none.
+        ends = edges.select(F.col("b").alias("a"), F.lit(1).alias("end")).distinct()
+        open_ends = edges.groupBy("a").agg(F.count("*").alias("n")).join(ends, "a", "left").where("n > 1 OR end = 1")
+        if open_ends.isEmpty():
+            heads = edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
+            return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(heads)

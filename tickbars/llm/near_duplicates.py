@@ -19,10 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import batch_of, map_batches, map_groups
+from tickbars.llm.batches import batch_of, map_batches, map_groups, stored
 from tickbars.llm.graph import components
 from tickbars.llm.spans import BASE, byte_chunks, find_words, lower_ascii, mixed, not_blank, shingle_hashes
-from tickbars.session import fresh_folder, materialize
 
 #: Text per range of hash values, and smallest and largest block that a large group is dealt into.
 RANGE_BYTES, BLOCK, MOST_BLOCK = 12 << 20, 100, 4000
@@ -233,16 +232,16 @@ def _candidates(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
 
 def similar_groups(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """(node, component) of the sets that are similar to another one, directly or through others."""
-    sets = materialize(_candidates(sizes, shared, percent))
+    sets = stored(_candidates(sizes, shared, percent))
     # Similar sets share one of their rarest elements: parts of this graph can be joined apart.
-    first = materialize(sets.select("set_id", F.explode(F.slice("elements.key", 1, F.col("prefix"))).alias("key")))
-    heads = materialize(first.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("k")).where("k > 1").drop("k"))
+    first = stored(sets.select("set_id", F.explode(F.slice("elements.key", 1, F.col("prefix"))).alias("key")))
+    heads = stored(first.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("k")).where("k > 1").drop("k"))
     apart = components(first.join(heads, "key").select(F.col("set_id").alias("a"), "b")).withColumnRenamed("node", "set_id")
     # A large part is dealt into blocks twice, so that links within blocks join most of it.
     size = F.greatest(F.lit(BLOCK), F.least(F.lit(MOST_BLOCK), F.col("members") / 20))
-    large = materialize(apart.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK)
+    large = stored(apart.groupBy("component").agg(F.count("*").alias("members")).where(F.col("members") > BLOCK)
                         .select("component", size.alias("size"), F.ceil(F.col("members") / size).alias("blocks")))
-    parts = materialize(sets.drop("prefix").join(apart, "set_id").join(large, "component", "left"))
+    parts = stored(sets.drop("prefix").join(apart, "set_id").join(large, "component", "left"))
     dealt = parts.withColumn("deal", F.explode(F.when(F.col("blocks") > 1, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))))
     block = lambda n, *salt: F.pmod(F.xxhash64("set_id", *salt), n)
     dealt = dealt.withColumn("block", F.coalesce(block(F.col("blocks"), "deal"), F.lit(0))).withColumn("label", F.col("set_id"))
@@ -250,12 +249,12 @@ def similar_groups(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFra
     if large.isEmpty():
         return found
     # What is still outside the main body of a large part meets all of that part, block by block.
-    found = materialize(found)
+    found = stored(found)
     inside = parts.where("blocks > 1").join(found.select(F.col("node").alias("set_id"), F.col("component").alias("label")), "set_id", "left")
-    inside = materialize(inside.withColumn("label", F.coalesce("label", "set_id")))
+    inside = stored(inside.withColumn("label", F.coalesce("label", "set_id")))
     body = inside.groupBy("component", "label").agg(F.count("*").alias("k")).groupBy("component").agg(
         F.max_by("label", "k").alias("main"), (F.sum("k") - F.max("k")).alias("outside")).where("outside > 0")
-    rest = materialize(inside.join(body, "component").withColumn("rows", F.ceil(F.col("outside") / F.col("size"))))
+    rest = stored(inside.join(body, "component").withColumn("rows", F.ceil(F.col("outside") / F.col("size"))))
     each = lambda n: F.explode(F.sequence(F.lit(0), n.cast("int") - 1))
     probes = rest.where("label != main").withColumn("row", block(F.col("rows"))).withColumn("column", each(F.col("blocks")))
     others = rest.withColumn("row", each(F.col("rows"))).withColumn("column", block(F.col("blocks")))
@@ -275,15 +274,13 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    folder = fresh_folder(spark, "shingles")
-    _shared_hashes(_dealt_hashes(docs, n, parts), parts).write.parquet(folder)
-    stored = spark.read.parquet(folder)
-    rows = stored.where("keys IS NULL").select("doc_id", "n", "set_id")
-    sets = materialize(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")))
-    groups = similar_groups(sets.drop("first"), stored.where("keys IS NOT NULL").select("set_id", "keys", "counts"), percent)
-    named = materialize(sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
+    hashes = stored(_shared_hashes(_dealt_hashes(docs, n, parts), parts), "shingles")
+    rows = hashes.where("keys IS NULL").select("doc_id", "n", "set_id")
+    sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")))
+    groups = similar_groups(sets.drop("first"), hashes.where("keys IS NOT NULL").select("set_id", "keys", "counts"), percent)
+    named = stored(sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                         .select("set_id", "first", F.coalesce("component", "set_id").alias("label")))
-    firsts = materialize(named.groupBy("label").agg(F.min("first").alias("component_id")))
-    placed = materialize(named.join(firsts, "label").select("set_id", "component_id"))
+    firsts = stored(named.groupBy("label").agg(F.min("first").alias("component_id")))
+    placed = stored(named.join(firsts, "label").select("set_id", "component_id"))
     return rows.join(placed, "set_id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))

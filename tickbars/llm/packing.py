@@ -17,9 +17,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickbars.llm.batches import batch_of, map_batches
+from tickbars.llm.batches import batch_of, map_batches, stored
 from tickbars.llm.tokens import encoder
-from tickbars.session import materialize
 
 #: Pieces that one task packs at once, and how often pieces may be dealt anew.
 PARTITION_PIECES, ROUNDS = 200_000, 4
@@ -111,7 +110,7 @@ def _pack_round(pieces: DataFrame, capacity: int, parts: int, number: int) -> Da
 
     names = [x.split()[0] for x in PIECES.split(", ")]
     dealt = pieces.select(*names).repartition(parts, F.xxhash64("doc_id", "piece", F.lit(number)))
-    return materialize(map_batches(dealt, pack, PACKED))
+    return stored(map_batches(dealt, pack, PACKED))
 
 
 def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIECES, rounds: int = ROUNDS) -> DataFrame:
@@ -119,7 +118,7 @@ def pack(pieces: DataFrame, capacity: int, partition_pieces: int = PARTITION_PIE
 
     Repeated rows are packed as pieces of their own; no rows give no rows.
     """
-    pieces = materialize(pieces)
+    pieces = stored(pieces)
     parts = lambda n: max(1, -(-n // partition_pieces))
     bins = lambda df: df.filter("offset = 0").count()
     packed = _pack_round(pieces, capacity, parts(pieces.count()), 0)
