@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, language, near_duplicates, packing, records, toxicity
+from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, records, toxicity
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -60,3 +60,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
     labelled = docs.where(~held_out(5, 0)).join(table(spark, root, "labels").select("doc_id", "toxic"), "doc_id")
     found = toxicity.score_toxicity(docs, toxicity.learn_toxicity(labelled))
     return found.select("doc_id", held_out(5, 0).alias("held_out"), "score", "predicted")
+
+
+def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """I-Match fingerprints of all documents, and how they bear an edit of a quarter of the text."""
+    return fingerprints.edited_fingerprints(table(spark, root, "documents").select("doc_id", "text"))
