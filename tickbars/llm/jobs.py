@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, records, toxicity
+from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, passages, records, toxicity
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -65,3 +65,8 @@ def toxic_documents(spark: SparkSession, root: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """I-Match fingerprints of all documents, and how they bear an edit of a quarter of the text."""
     return fingerprints.edited_fingerprints(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that documents share with an earlier one, exactly or nearly."""
+    return passages.shared_passages(table(spark, root, "documents"), least_words=50)
