@@ -58,7 +58,7 @@ def _dealt_hashes(docs: DataFrame, n: int, parts: int) -> DataFrame:
                 doc_ids = batch["doc_id"].slice(row, end - row)
                 hashes, owner, sizes, ids = _sets(units, offsets, n)
                 empty = [None] * len(ids)
-                home = (ids % parts).astype(np.int32)
+                home = ((np.arange(len(ids)) + row) % parts).astype(np.int32)  # anywhere, but evenly
                 yield batch_of(DEALT, (home, doc_ids, sizes, pa.array(ids, mask=sizes == 0), empty, empty, empty))
                 new = np.zeros(len(ids), bool)
                 for i, x in enumerate(ids.tolist()):  # equal sets of this task are dealt once
@@ -223,10 +223,10 @@ def _links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
 def _candidates(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Sets that share enough elements with any others: set_id, n, elements (rarest first), prefix."""
-    held = shared.groupBy("set_id").agg(F.sum(F.size("keys")).alias("held"))
-    enough = held.join(sizes, "set_id").where(F.col("held") * 100 >= F.col("n") * percent)
     element = F.transform(F.arrays_zip("keys", "counts"), lambda x: F.struct(x["counts"].alias("count"), x["keys"].alias("key")))
-    full = shared.join(enough, "set_id").groupBy("set_id", "n", "held").agg(F.array_sort(F.flatten(F.collect_list(element))).alias("elements"))
+    whole = shared.groupBy("set_id").agg(F.sum(F.size("keys")).alias("held"), F.collect_list(element).alias("parts"))
+    full = whole.join(sizes, "set_id").where(F.col("held") * 100 >= F.col("n") * percent)
+    full = full.withColumn("elements", F.array_sort(F.flatten("parts")))
     return full.select("set_id", "n", "elements", (F.col("held") - F.ceil(F.col("n") * percent / 100) + 1).cast("int").alias("prefix"))
 
 
