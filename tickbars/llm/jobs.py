@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, passages, records, toxicity
+from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, passages, personal_data, records, toxicity
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -70,3 +70,13 @@ def document_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """Passages of 50 words or more that documents share with an earlier one, exactly or nearly."""
     return passages.shared_passages(table(spark, root, "documents"), least_words=50)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts and digest of what the patterns find, and all spans."""
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs, personal_data.learn_tagger(docs))
+    by_pattern = F.filter(F.arrays_zip("kinds", "base"), lambda s: s["base"] == 1)["kinds"]
+    count = lambda number: F.size(F.filter(by_pattern, lambda kind: kind == number)).cast("long")
+    counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(only_base=True), 256).alias("base_sha256"), personal_data.spans_text().alias("spans"))

@@ -12,12 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickbars.llm.batches import batch_of, map_batches
 from tickbars.llm.letters import WordResults, gram_hashes, letter_words, spelled
+from tickbars.llm.sampling import draw
 from tickbars.llm.spans import Words
 
 ORDER, DISCOUNT = 5, 0.75
@@ -110,11 +111,9 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
 
     Rows without text or language are left out.
     """
-    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").select("lang", "text", F.xxhash64("doc_id").alias("draw"), F.length("text").alias("size"))
-    first = Window.partitionBy("lang").orderBy("draw", "size")
-    drawn = known.where(F.col("size") <= sample_chars // 10).withColumn("at", F.row_number().over(first)).where(F.col("at") <= sample_docs)
+    known = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= sample_chars // 10)
     names, models, limits = [], [], []
-    rows = drawn.select("lang", "text").toPandas()
+    rows = draw(known, "lang", sample_docs).select("lang", "text").toPandas().sort_values(["lang", "text"])
     for name, texts in sorted(rows.groupby("lang")["text"]):
         texts = texts[texts.str.len().cumsum() <= sample_chars]
         chunks = [w for _, _, w in letter_words(pa.array(texts, pa.string())) if len(w.starts)]

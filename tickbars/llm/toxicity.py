@@ -18,13 +18,14 @@ from pyspark.sql.types import StructType
 
 from tickbars.llm.batches import batch_of, map_batches
 from tickbars.llm.letters import WordResults, gram_hashes, letter_words, spelled
+from tickbars.llm.sampling import draw
 from tickbars.llm.spans import Words
 
 BUCKETS, SIZE, SHORTEST, LONGEST = 1 << 16, 8, 3, 6
 #: Words per passage.
 PASSAGE = 25
 #: Bound of the texts learned from: documents of label 0 and 1, and characters of one.
-SAMPLE_DOCS, SAMPLE_CHARS = (6000, 3000), 20_000
+SAMPLE_DOCS, SAMPLE_CHARS = (4000, 2000), 20_000
 SCORED = "score double, predicted int"
 
 
@@ -86,20 +87,20 @@ class Classifier:
 
 def train(texts: list[str], labels: np.ndarray, epochs: int = 10, rate: float = 15.0, seed: int = 7) -> Classifier:
     """Fit vectors and weights by stochastic gradients."""
-    draw = np.random.default_rng(seed)
-    model = Classifier(draw.normal(0, 0.01, (BUCKETS, SIZE)), draw.normal(0, 1, (SIZE, 2)), np.zeros(2))
+    random = np.random.default_rng(seed)
+    model = Classifier(random.normal(0, 0.01, (BUCKETS, SIZE)), random.normal(0, 1, (SIZE, 2)), np.zeros(2))
     batches = []
-    order = draw.permutation(len(texts))
+    order = random.permutation(len(texts))
     for part in np.array_split(order, max(1, len(texts) // 100)):
         for row, end, words in letter_words(pa.array([texts[i] for i in part], pa.string())):
             if len(words.starts):
                 _, pick, number = np.unique(words.hashes(), return_index=True, return_inverse=True)
                 bucket, owner = word_buckets(words, pick)
                 begin = np.searchsorted(np.sort(owner), np.arange(len(pick) + 1))
-                bucket = bucket[np.argsort(owner, kind="stable")]
+                bucket = bucket[np.argsort(owner, kind="stable")].astype(np.int32)
                 batches.append((words, labels[part[row:end]], number, bucket, begin))
     for epoch in range(epochs):
-        for k in draw.permutation(len(batches)):
+        for k in random.permutation(len(batches)):
             words, label, number, bucket, begin = batches[k]
             sizes = np.diff(begin)
             vectors = np.add.reduceat(model.vectors[bucket], begin[:-1]) / sizes[:, None]
@@ -138,12 +139,11 @@ def learn_toxicity(docs: DataFrame, label: str = "toxic", sample_docs: tuple[int
     Rows without text or with a label other than 0 and 1 are left out. Without both labels the
     result calls nothing toxic.
     """
-    known = docs.where(f"text IS NOT NULL AND {label} IN (0, 1)").select("text", F.col(label).cast("int").alias("label"), F.xxhash64("doc_id").alias("draw"))
-    known = known.where(F.length("text") <= sample_chars)
-    drawn = [known.where(F.col("label") == y).orderBy("draw", "text").limit(sample_docs[y]).collect() for y in (0, 1)]
-    if not all(drawn):
+    known = docs.where(f"text IS NOT NULL AND {label} IN (0, 1)").select("doc_id", "text", F.col(label).cast("int").alias("label"))
+    rows = draw(known.where(F.length("text") <= sample_chars), "label", dict(enumerate(sample_docs))).select("text", "label").collect()
+    if len({r.label for r in rows}) < 2:
         return Classifier(np.zeros((BUCKETS, SIZE)), np.zeros((SIZE, 2)), np.array([1.0, -1.0]))
-    rows = drawn[0] + drawn[1]
+    rows.sort()
     return train([r.text for r in rows], np.array([r.label for r in rows]))
 
 
