@@ -85,10 +85,12 @@ class Classifier:
         return np.where(np.isneginf(result), min(self.bias[1] - self.bias[0], -1.0), result)
 
 
-def train(texts: list[str], labels: np.ndarray, epochs: int = 10, rate: float = 15.0, seed: int = 7) -> Classifier:
+def train(texts: list[str], labels: np.ndarray, epochs: int = 15, rate: float = 20.0, seed: int = 7) -> Classifier:
     """Fit vectors and weights by stochastic gradients."""
     random = np.random.default_rng(seed)
     model = Classifier(random.normal(0, 0.01, (BUCKETS, SIZE)), random.normal(0, 1, (SIZE, 2)), np.zeros(2))
+    # The rarer label counts for more, up to half of what would balance both.
+    weight = np.sqrt(len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1))
     batches = []
     order = random.permutation(len(texts))
     for part in np.array_split(order, max(1, len(texts) // 100)):
@@ -118,7 +120,7 @@ def train(texts: list[str], labels: np.ndarray, epochs: int = 10, rate: float =
             chance = np.exp(logits - logits.max(1, keepdims=True))
             chance /= chance.sum(1, keepdims=True)
             chance[np.arange(len(worst)), label[text[worst]]] -= 1
-            error = chance
+            error = chance * weight[label[text[worst]]][:, None]
             back = (error @ model.weights.T)[owner] / length[owner][:, None]
             by_word = np.stack([np.bincount(word, back[:, d], len(sizes)) for d in range(SIZE)], 1) / sizes[:, None]
             used = np.flatnonzero(np.bincount(word, minlength=len(sizes)))
