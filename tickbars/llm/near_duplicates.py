@@ -208,12 +208,11 @@ def _links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         table = table.take(pa.array(first)).combine_chunks()
         elements = table["elements"].chunk(0)
-        offsets, values = elements.offsets.to_numpy(), elements.values
-        keys, counts = values.field("key").to_numpy(), values.field("count").to_numpy()
+        offsets = elements.offsets.to_numpy()
         # Common elements come first in the tree: similar sets then share long paths.
-        distinct, begin, number = np.unique(keys, return_index=True, return_inverse=True)
+        distinct, number, counts = np.unique(elements.values.to_numpy(), return_inverse=True, return_counts=True)
         rank = np.empty(len(distinct), np.int64)
-        rank[np.lexsort((distinct, -counts[begin]))] = np.arange(len(distinct))
+        rank[np.argsort(-counts, kind="stable")] = np.arange(len(distinct))
         sets = [np.sort(rank[number[a:b]]) for a, b in zip(offsets[:-1], offsets[1:])]
         found = np.array(similar_sets(table["n"].to_numpy(), sets, table["label"].to_numpy(), percent), np.int64).reshape(-1, 2)
         return pa.table({"a": ids[found[:, 0]], "b": ids[found[:, 1]]})
@@ -223,10 +222,10 @@ def _links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
 
 def _candidates(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """Sets that share enough elements with any others: set_id, n, elements (rarest first), prefix."""
-    element = F.transform(F.arrays_zip("keys", "counts"), lambda x: F.struct(x["counts"].alias("count"), x["keys"].alias("key")))
-    whole = shared.groupBy("set_id").agg(F.sum(F.size("keys")).alias("held"), F.collect_list(element).alias("parts"))
+    whole = shared.groupBy("set_id").agg(F.sum(F.size("keys")).alias("held"), F.collect_list(F.struct("counts", "keys")).alias("parts"))
     full = whole.join(sizes, "set_id").where(F.col("held") * 100 >= F.col("n") * percent)
-    full = full.withColumn("elements", F.array_sort(F.flatten("parts")))
+    ordered = F.array_sort(F.flatten(F.transform("parts", lambda p: F.arrays_zip(p["counts"], p["keys"]))))
+    full = full.withColumn("elements", F.transform(ordered, lambda x: x["keys"]))
     return full.select("set_id", "n", "elements", (F.col("held") - F.ceil(F.col("n") * percent / 100) + 1).cast("int").alias("prefix"))
 
 
@@ -234,7 +233,7 @@ def similar_groups(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFra
     """(node, component) of the sets that are similar to another one, directly or through others."""
     sets = stored(_candidates(sizes, shared, percent))
     # Similar sets share one of their rarest elements: parts of this graph can be joined apart.
-    first = stored(sets.select("set_id", F.explode(F.slice("elements.key", 1, F.col("prefix"))).alias("key")))
+    first = stored(sets.select("set_id", F.explode(F.slice("elements", 1, F.col("prefix"))).alias("key")))
     heads = stored(first.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("k")).where("k > 1").drop("k"))
     apart = components(first.join(heads, "key").select(F.col("set_id").alias("a"), "b")).withColumnRenamed("node", "set_id")
     # A large part is dealt into blocks twice, so that links within blocks join most of it.
