@@ -41,7 +41,7 @@ def test_dashboard_panels_equal_the_single_queries(spark):
     assert [tuple(r) for r in row.latest_records] == [tuple(r) for r in gold.latest_records(spark, root).collect()]
     assert [tuple(r) for r in row.anomaly_table] == [tuple(r) for r in gold.recent_anomalies(spark, root, n=10).collect()]
     latest = gold.latest_bar(spark, root).collect()[0]
-    assert (row.latest_window_start, row.latest_close_price) == (latest.window_start, latest.close_price)
+    assert (row.latest_bar_window_start, row.latest_bar_close_price) == (latest.window_start, latest.close_price)
     for measure in ("close_price", "price_change_pct", "total_volume"):
         series = gold.recent_series(spark, root, measure=measure, n=10).collect()
         assert [tuple(r) for r in row[f"{measure}_series"]] == [tuple(r) for r in series]

@@ -9,6 +9,7 @@ import pytest
 
 from tickbars.schemas import BAR, TICK
 from tickbars.sources.layers import read_layer_stream, write_layer_stream
+from tickbars.sources.topic import read_topic_folder
 from tickbars.streaming import stages as S
 
 START = datetime(2026, 1, 1, 10, 0, 0)
@@ -59,7 +60,7 @@ def test_continuous_stages_can_be_stopped(spark):
     topic = f"{work}/topic"
     spark.createDataFrame([], "key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
                           "timestamp TIMESTAMP, timestampType INT").write.parquet(topic)
-    run = S.run_stages(spark, topic, f"{work}/stages", trigger="1 second", available_now=False)
+    run = S.run_stages(read_topic_folder(spark, topic), f"{work}/stages", trigger="1 second", available_now=False)
     try:
         assert len(run.queries) == 6 and all(q.isActive for q in run.queries)
     finally:

@@ -61,10 +61,10 @@ def symbol_summary(bars: DataFrame) -> DataFrame:
         F.max("high_price").alias("_hi"),
         F.sum("total_volume").alias("total_volume"),
     )
-    exact = F.round(F.try_divide(F.col("_s"), F.col("_sn").cast("decimal(20,0)")), 2).cast("double")
+    exact = F.round(F.try_divide(F.col("_s").try_cast("decimal(28,8)"), F.col("_sn").try_cast("decimal(12,0)")), 2).cast("double")
     return summary.select(
         "symbol",
-        F.when(F.col("_sn") == F.col("_n"), exact).otherwise(F.round("_a", 2)).alias("avg_price"),
+        F.coalesce(F.when(F.col("_sn") == F.col("_n"), exact), F.round("_a", 2)).alias("avg_price"),
         F.round("_lo", 2).alias("lowest_price"),
         F.round("_hi", 2).alias("highest_price"),
         "total_volume",

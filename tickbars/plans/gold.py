@@ -197,7 +197,7 @@ def dashboard_refresh(spark: SparkSession, root: str, symbol: str | None = None,
     top_n, top_10 = F.slice(newest, 1, n), F.slice(newest, 1, settings.LATEST_RECORDS_ROWS)
     present = set(BAR_COLUMNS)
     panels = _newest(bars, BAR_COLUMNS, k, "_bars").select(
-        *[first[c].alias(f"latest_{c}") for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
+        *[first[c].alias(f"latest_bar_{c}") for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
         *[
             F.reverse(F.transform(top_n, _series_point(m))).alias(f"{m}_series")
             for m in R.SERIES_MEASURES
@@ -217,7 +217,7 @@ def dashboard_refresh(spark: SparkSession, root: str, symbol: str | None = None,
     ]
     return _one_row(parts).select(
         "selected_symbol", "row_limit", "total_anomalies", "price_anomalies", "volume_anomalies",
-        "combined_anomalies", "latest_window_end", *[f"latest_{c}" for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
+        "combined_anomalies", "latest_window_end", *[f"latest_bar_{c}" for c in R.LATEST_BAR_COLUMNS if c != "symbol"],
         *[f"{m}_series" for m in R.SERIES_MEASURES], "bar_table", "anomaly_table", "latest_records",
     )
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -57,17 +56,11 @@ def write_layer_stream(
 def append_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Store one micro-batch's rows under its batch number.
 
-    Writing a batch number again replaces that batch's rows and nothing else,
+    Writing a batch number again replaces that batch's rows and nothing else, also by none,
     so a batch replayed after a crash never duplicates. Use one output folder
     per checkpoint, since batch numbers restart with a new checkpoint.
     """
-    (
-        df.withColumn(BATCH_COLUMN, F.lit(int(batch_id)).cast("long"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(path)
-    )
+    df.write.mode("overwrite").parquet(f"{path}/{BATCH_COLUMN}={int(batch_id)}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

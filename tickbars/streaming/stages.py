@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import settings
@@ -24,7 +24,6 @@ from tickbars.operators.ingest import decode_ticks
 from tickbars.schemas import BAR, DAILY_VOLUME, TICK
 from tickbars.sources.layers import append_batch, read_layer_stream, write_layer_stream
 from tickbars.sources.tables import read_layer
-from tickbars.sources.topic import read_topic_folder
 
 
 def bronze(messages: DataFrame) -> DataFrame:
@@ -69,7 +68,6 @@ def start_anomalies(
     checkpoint: str,
     trigger: str = settings.TRIGGER,
     available_now: bool = False,
-    history_glob: str | None = None,
     price_pct: float = settings.PRICE_MOVE_PCT,
     volume_ratio: float = settings.VOLUME_RATIO,
     rollup_path: str | None = None,
@@ -89,10 +87,7 @@ def start_anomalies(
             return
         batch = batch.persist()
         try:
-            reader = spark.read.schema(BAR)
-            if history_glob:
-                reader = reader.option("pathGlobFilter", history_glob)
-            history = reader.parquet(history_path)
+            history = spark.read.schema(BAR).parquet(history_path)
             rollup = read_layer(spark, rollup_path, DAILY_VOLUME, missing_ok=True) if rollup_path else None
             anomalies = detect_anomalies(batch, history, price_pct, volume_ratio, rollup)
             append_batch(anomalies, out_path, batch_id)
@@ -119,16 +114,14 @@ class LayerPaths:
 
 
 def run_stages(
-    spark: SparkSession,
-    topic_path: str,
+    messages: DataFrame,
     root: str,
-    topic_glob: str | None = None,
     trigger: str = settings.TRIGGER,
     available_now: bool = True,
 ) -> LayerPaths:
     """Run topic-to-Bronze, Bronze-to-Silver, Silver-to-bars and bars-to-anomalies as four stream queries.
 
-    A fifth query writes the invalid Bronze rows to a quarantine layer beside
+    ``messages`` is a stream of topic records, from ``read_topic`` or ``read_topic_folder``. A fifth query writes the invalid Bronze rows to a quarantine layer beside
     Silver, and a sixth keeps the daily volume rollup the anomaly stage reads
     instead of rescanning every stored bar.
 
@@ -136,7 +129,7 @@ def run_stages(
     only what its source held when it started; otherwise all of them keep running
     on ``trigger`` and the caller stops them through ``LayerPaths.queries``.
     """
-    paths = LayerPaths(root)
+    spark, paths = messages.sparkSession, LayerPaths(root)
 
     def go(q: StreamingQuery) -> None:
         if available_now:
@@ -144,7 +137,6 @@ def run_stages(
         else:
             paths.queries.append(q)
 
-    messages = read_topic_folder(spark, topic_path, glob=topic_glob)
     go(write_layer_stream(bronze(messages), paths.layer("bronze"), paths.checkpoint("bronze"), trigger, available_now))
     ticks = read_layer_stream(spark, paths.layer("bronze"), TICK)
     go(write_layer_stream(silver(ticks), paths.layer("silver"), paths.checkpoint("silver"), trigger, available_now))
