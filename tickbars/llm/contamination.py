@@ -214,8 +214,8 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
 
     Documents without such passages stay as they are. Returns the columns of ``docs``.
     """
-    found = find_items(docs, items, window)
     hit, columns = n_hit(), docs.columns
+    found = find_items(docs.select(F.struct(*columns).alias("row"), "text"), items, window)
     kept = found.where(hit <= F.col("n_words") * max_coverage)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -229,6 +229,6 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
                     texts[i] = b"".join(data[a:b] for a, b in zip(stops[::2], stops[1::2])).decode()
             yield pa.RecordBatch.from_arrays([batch["doc"], pa.array(texts, pa.string())], names=["doc", "text"])
 
-    rows = kept.select(F.struct(*[c for c in columns if c != "text"]).alias("doc"), "text", "hit_words")
+    rows = kept.select(F.col("row").alias("doc"), "text", "hit_words")
     done = map_batches(rows, cut, rows.drop("hit_words").schema)
-    return done.select("doc.*", "text").select(*columns)
+    return done.select(*[F.col("text" if c == "text" else f"doc.{c}").alias(c) for c in columns])

@@ -180,7 +180,8 @@ def spans_text(only_base: bool = False):
 
 def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace every span by its kind in angle brackets. Returns the columns of ``docs``; other texts stay as they are."""
-    found, columns = find_personal_data(docs, tagger), docs.columns
+    columns = docs.columns
+    found = find_personal_data(docs.select(F.struct(*columns).alias("row"), "text"), tagger)
     names = F.array(*[F.lit(f"<{k}>") for k in KINDS])
     spans = F.arrays_zip("starts", "ends", "kinds")
     # Text up to each span that begins after the last masked place, then its kind; then the rest.
@@ -189,4 +190,5 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     ).otherwise(F.struct(a["out"].alias("out"), F.greatest(a["at"], s["ends"]).alias("at")))
     start = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
     masked = F.aggregate(spans, start, step, lambda a: F.concat(a["out"], F.substring("text", a["at"] + 1, F.length("text"))))
-    return found.withColumn("text", F.when(F.size("starts") > 0, masked).otherwise(F.col("text"))).select(*columns)
+    text = F.when(F.size("starts") > 0, masked).otherwise(F.col("text"))
+    return found.select(*[(text if c == "text" else F.col(f"row.{c}")).alias(c) for c in columns])
