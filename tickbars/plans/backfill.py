@@ -10,7 +10,8 @@ from tickbars.operators import bars as B
 from tickbars.operators import cleaning as C
 from tickbars.operators import ingest as I
 from tickbars.operators import quality as Q
-from tickbars.schemas import REJECTED
+from tickbars.operators.history import replace_bars
+from tickbars.schemas import BAR, REJECTED
 from tickbars.session import fresh_folder, materialize
 from tickbars.sources.tables import read_layer, read_table
 
@@ -116,3 +117,10 @@ def late_tick_report(spark: SparkSession, root: str, delay_minutes: int = 10) ->
     """Topic records at or behind the watermark of the records that arrived before them."""
     decoded = _decoded(spark, root, keep=("partition", "offset", "timestamp"))
     return Q.late_tick_report(decoded, delay_minutes)
+
+
+def backfill_stored_bars(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Rebuild bars from Bronze and let them replace stored bars of the same minute, in a new bars layer at ``out``."""
+    out = out or fresh_folder(spark, "bars-repaired")
+    replace_bars(read_table(spark, root, "minute_bars"), bars_from_ticks(spark, root)).write.parquet(out)
+    return spark.read.schema(BAR).parquet(out)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tickbars import settings
 from tickbars.functions.ordering import recency
 from tickbars.operators import anomalies as A
+from tickbars.operators import history as H
 from tickbars.operators import quality as Q
 from tickbars.operators import reports as R
 from tickbars.schemas import ANOMALY, BAR_COLUMNS
@@ -126,6 +127,16 @@ def bar_consistency_check(spark: SparkSession, root: str) -> DataFrame:
     return Q.bar_consistency_check(_bars(spark, root))
 
 
+def daily_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Stored minute bars as one bar per symbol, exchange and day."""
+    return H.daily_bars(_bars(spark, root))
+
+
+def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> DataFrame:
+    """Stored bars that are unusual for their own symbol, by z-score against its earlier bars."""
+    return H.zscore_anomalies(_bars(spark, root), threshold)
+
+
 def compact_anomaly_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Repair the anomaly log after replayed batches: each distinct record once.
 
