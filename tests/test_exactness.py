@@ -10,7 +10,7 @@ from tests.conftest import assert_same_rows, data_root, spark_rows
 from tickbars.operators import anomalies, bars, reports
 from tickbars.operators.ingest import decode_ticks
 from tickbars.plans import streams
-from tickbars.schemas import ANOMALY, TICK
+from tickbars.schemas import ANOMALY, BAR, TICK
 from tickbars.session import fresh_folder
 from tickbars.sources.layers import append_batch, read_batches
 
@@ -72,3 +72,10 @@ def test_event_times(spark, time, want):
 
 def test_text_after_the_object_makes_a_message_unreadable(spark):
     assert not any(decode_ticks(spark.createDataFrame([('{"event_id": "e"} more',)], "value string")).first())
+
+
+def test_expanding_scores_group_whole_bars_at_most_once(spark):
+    stored = spark.read.schema(BAR).parquet(data_root("sf0.001") + "/minute_bars.parquet")
+    grouped = lambda df: df._jdf.queryExecution().optimizedPlan().toString().count("count(1) AS _copies")
+    assert grouped(anomalies.detect_anomalies(stored)) == 1
+    assert grouped(anomalies.detect_anomalies(stored.distinct(), distinct=True)) == 0

@@ -80,7 +80,7 @@ def anomalies_from_ticks(spark: SparkSession, root: str) -> DataFrame:
 
     The bars are materialized once, since scoring reads them twice.
     """
-    return A.detect_anomalies(materialize(bars_from_ticks(spark, root)))
+    return A.detect_anomalies(materialize(bars_from_ticks(spark, root)), distinct=True)
 
 
 def anomalies_from_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -88,7 +88,7 @@ def anomalies_from_messages(spark: SparkSession, root: str) -> DataFrame:
 
     The bars are materialized once, since scoring reads them twice.
     """
-    return A.detect_anomalies(materialize(bars_from_messages(spark, root)))
+    return A.detect_anomalies(materialize(bars_from_messages(spark, root)), distinct=True)
 
 
 def detect_anomalies_expanding(spark: SparkSession, root: str) -> DataFrame:
