@@ -67,7 +67,10 @@ def pattern_spans(text: str, checked: bool = True) -> list[Span]:
         at = text.find("@", max(at + 1, free))
     if re.search("[0-9]", text):
         for kind, pattern in ((1, IP), (2, CARD), (3, PHONE)):
-            found += [(m.start(), kind, m.end()) for m in re.finditer(pattern, text) if valid(KINDS[kind], m.group()) or not checked and kind == 2 and 12 <= len(m.group()) <= 23]
+            for m in re.finditer(pattern, text):
+                like_card = not checked and kind == 2 and 12 <= len(m.group()) <= 23
+                if valid(KINDS[kind], m.group()) or like_card:
+                    found.append((m.start(), kind, m.end()))
     return sorted(found)
 
 
@@ -121,6 +124,13 @@ def learn_tagger(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, steps: int = 1
     return tagger
 
 
+def _plausible(kind: str, text: str) -> bool:
+    """Whether something the tagger found can be of its kind at all."""
+    if len(text) < 7 or kind == "email" and "@" not in text or kind == "ip" and not re.fullmatch(IP, text):
+        return False
+    return valid(kind, text)
+
+
 def tagged_spans(texts: list[str], tagger: Tagger, table: np.ndarray) -> list[list[Span]]:
     """Spans that the tagger finds in each text, from the middles of its windows put side by side."""
     parts = [windows(text, table) for text in texts]
@@ -137,7 +147,7 @@ def tagged_spans(texts: list[str], tagger: Tagger, table: np.ndarray) -> list[li
                 elif place < len(text):
                     spans.append([place, kind, place + 1])
         at += len(begin)
-        out.append([(a, k, b) for a, k, b in spans if b - a > 6 and (k != 0 or "@" in text[a:b]) and (k != 1 or re.fullmatch(IP, text[a:b])) and valid(KINDS[k], text[a:b])])
+        out.append([(a, k, b) for a, k, b in spans if _plausible(KINDS[k], text[a:b])])
     return out
 
 
