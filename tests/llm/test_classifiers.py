@@ -70,6 +70,23 @@ def test_secrets_are_told_from_other_long_words(spark, odd_docs, no_docs):
     assert secrets.find_candidates(odd_docs).count() == secrets.find_candidates(no_docs).count() == 0
 
 
+def test_every_key_of_a_word_is_a_candidate(spark):
+    a, b = "wJalrXUtnFEMIbPxRfiCYzEXAMPLEKEY1", "abcd1234efgh5678ijkl=="  # invented keys
+    texts = [f"so aws_secret_access_key={a} end", f'{{"first":"{a}","second_key":"{b}"}}', f"https://example.com/some/long/path?token={a}&n=1",
+             f"API_KEY={b}", f"plain {a} prose", "a_long_name_without_digits 12", f"key_number_1_of_many={a}"]
+    rows = secrets.find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    got = {i: [(r.candidate, r.before, r.after) for r in rows if r.doc_id == i] for i in range(len(texts))}
+    assert got == {
+        0: [(a, "so aws_secret_access_key=", " end")],
+        1: [(a, ' {"first":"', '","second_key":"'), (b, a + '","second_key":"', '"} ')],
+        2: [(a, " https://example.com/some/long/path?token=", "&n=1 ")],
+        3: [(b, " API_KEY=", " ")],
+        4: [(a, "plain ", " prose")],
+        5: [],
+        6: [("key_number_1_of_many", " ", "="), (a, "key_number_1_of_many=", " ")],
+    }
+
+
 @pytest.mark.parametrize("text, spans", [
     ("a.b@c.de, x@y", [(0, 0, 8)]),
     ("@a.b a@b.c.d@e.f", [(5, 0, 12)]),

@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 
 from tickbars.llm.sampling import draw
 
-#: A candidate: 16 or more characters of a key alphabet with a digit among them.
-LEAST_LENGTH, CANDIDATE = 16, r"(?=[^0-9]*[0-9])[A-Za-z0-9+/_=.-]{16,}"
+#: A candidate: a whole run of 16 or more characters of a key alphabet with a digit among them. An
+#: equals sign belongs to it only as padding at its end; elsewhere it parts a name from its value.
+LEAST_LENGTH, LETTERS = 16, "A-Za-z0-9+/_.-"
+CANDIDATE = rf"(?<![{LETTERS}])(?=[A-Za-z+/_.-]*+[0-9])[{LETTERS}]{{{LEAST_LENGTH},}}+(?:={{1,2}}(?![={LETTERS}]))?"
 NAMES = r"(?i)(token|secret|passw|pwd|api_?key|access_?key|private|credential|auth|bearer)"
 FEATURES = ["length", "kinds", "changes", "distinct", "digits", "hexadecimal", "known_letters", "slashes", "named", "assigned", "quoted"]
 #: Words that count as ordinary ones, and labelled findings learned from for each label.
@@ -33,21 +35,26 @@ def dictionary(docs: DataFrame, size: int = DICTIONARY) -> list[str]:
 def find_candidates(docs: DataFrame) -> DataFrame:
     """One row per candidate: doc_id, place (number of its word in the text), candidate, before and after.
 
-    ``before`` holds the three words before it, ``after`` the next one, both with what is attached
-    to the candidate's own word. Null and empty texts have none. Other columns are ignored.
+    A word, such as a URL or a line of JSON, may hold several candidates. ``before`` and ``after`` are
+    what stands next to a candidate in its word, as far as the neighbouring candidate; the first one
+    also has the three words before, the last one the next word. Null and empty texts have none.
+    Other columns are ignored.
     """
     words, end = F.col("words"), F.size("words")
     fits = lambda w: (F.length(w) >= LEAST_LENGTH) & w.rlike(CANDIDATE)
     places = F.filter(F.transform(words, lambda w, i: F.when(fits(w), i)), lambda i: i.isNotNull())
     found = F.transform(places, lambda i: F.struct(
         i.alias("place"), F.element_at(words, i + 1).alias("word"),
-        F.array_join(F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ").alias("before"),
-        F.when(i + 2 <= end, F.element_at(words, F.least(i + 2, end))).otherwise("").alias("after")))
-    rows = docs.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(found).alias("f"))
-    rows = rows.select("doc_id", "f.*").withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0))
-    at = F.instr("word", F.col("candidate"))
-    head, tail = F.substring("word", F.lit(1), at - 1), F.substring("word", at + F.length("candidate"), F.length("word"))
-    return rows.select("doc_id", "place", "candidate", F.concat_ws(" ", "before", head).alias("before"), F.concat_ws(" ", tail, "after").alias("after"))
+        F.array_join(F.slice(words, F.greatest(i - 2, F.lit(1)), F.least(i, F.lit(3))), " ").alias("earlier"),
+        F.when(i + 2 <= end, F.element_at(words, F.least(i + 2, end))).otherwise("").alias("later")))
+    rows = docs.select("doc_id", F.split("text", r"\s+").alias("words")).select("doc_id", F.explode(found).alias("f")).select("doc_id", "f.*")
+    rows = rows.withColumns({"keys": F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)), "between": F.split("word", CANDIDATE)})
+    keys, between = F.col("keys"), F.col("between")
+    each = F.transform(keys, lambda key, i: F.struct(
+        key.alias("candidate"),
+        F.when(i == 0, F.concat_ws(" ", "earlier", between[0])).otherwise(F.concat(F.get(keys, i - 1), between[i])).alias("before"),
+        F.when(i == F.size(keys) - 1, F.concat_ws(" ", between[i + 1], "later")).otherwise(between[i + 1]).alias("after")))
+    return rows.select("doc_id", "place", F.explode(each).alias("f")).select("doc_id", "place", "f.*")
 
 
 def _share(text: str, pattern: str) -> Column:
