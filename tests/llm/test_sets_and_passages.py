@@ -76,6 +76,17 @@ def test_passages_of_fifty_words_are_found_and_others_are_not(spark):
     assert (exact.start, exact.end, exact.same_words) == (70, 121, 51)
 
 
+def test_passages_are_found_though_earlier_documents_hold_parts_of_them(spark):
+    docs = []
+    for i in range(0, 80, 4):
+        shared = prose(300 + i, 60).split()
+        parts = [shared[:35], shared[-35:], shared, shared]
+        docs += [(i + k, " ".join([prose(3000 + i + k, 40), *part, prose(4000 + i + k, 40)])) for k, part in enumerate(parts)]
+    rows = passages.shared_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    whole = [(r.doc_id, r.other_id) for r in rows if r.start <= 40 and r.end >= 100]
+    assert sorted(whole) == [(i + 3, i + 2) for i in range(0, 80, 4)]
+
+
 def test_passages_of_odd_and_no_rows(odd_docs, no_docs):
     rows = passages.shared_passages(odd_docs).collect()
     assert {(r.doc_id, r.other_id) for r in rows} == {(1, 0), (2, 0), (8, 7)}

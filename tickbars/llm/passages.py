@@ -4,6 +4,9 @@ Seeds are runs of words, chosen so that any two texts with a long enough common
 of the same there. Each document is compared with the first document that has the same seed,
 never with all others: a passage in n documents gives n - 1 rows. Matching seeds of two documents
 are chained in order, gaps cost, and the chains are aligned word by word.
+
+The first document with a seed may hold only a part of the passage that later ones share. So
+runs of the full length around repeated seeds are compared as well, wherever no passage was found.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import batch_of, map_batches, stored
-from tickbars.llm.spans import BASE, byte_chunks, find_words, lower_ascii, mixed, not_blank, shingle_hashes
+from tickbars.llm.spans import BASE, byte_chunks, find_words, lower_ascii, mixed, not_blank, shingle_hashes, span_hashes
 
 #: Words of a seed. One of every 2**SPACING neighbouring seeds is chosen: a common run of
 #: SEED + 2**SPACING - 1 = 23 words always has one.
@@ -25,6 +28,7 @@ SEED, SPACING = 8, 4
 GAP, WORTH, STRAY = 0.1, 5.0, 5
 SEEDS, WORDS = "seed long, doc_id long, place int", "doc_id long, words binary"
 CHAINS = "doc_id long, other_id long, low int, high int, other_low int, other_high int, places array<int>, other_places array<int>"
+RUNS = "run long, doc_id long, place int, open boolean"
 PASSAGES = "doc_id long, other_id long, start int, end int, other_start int, other_end int, same_words int"
 
 
@@ -145,6 +149,44 @@ def _chained(matches: DataFrame) -> DataFrame:
     return map_batches(matches, chain, CHAINS)
 
 
+def _full_runs(rows: DataFrame, least_words: int) -> DataFrame:
+    """Each run of ``least_words`` words with a repeated seed in it; it is open unless a found passage of its document holds it."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for doc_id, words, places, starts, ends in zip(*(batch[c].to_pylist() for c in ("doc_id", "words", "places", "starts", "ends"))):
+                units = np.frombuffer(words, "<u4")
+                at = np.arange(max(len(units) - least_words + 1, 0))
+                seeds = np.sort(places)
+                at = at[np.searchsorted(seeds, at + max(least_words - SEED, 0), "right") > np.searchsorted(seeds, at)]
+                is_open = np.ones(len(at), bool)
+                for start, end in zip(starts or (), ends or ()):
+                    is_open[np.searchsorted(at, start) : np.searchsorted(at, end - least_words, "right")] = False
+                hashes = span_hashes(units, at, at + least_words).view(np.int64)
+                yield batch_of(RUNS, (hashes, np.full(len(at), doc_id, np.int64), at.astype(np.int32), is_open))
+
+    return map_batches(rows, find, RUNS)
+
+
+def _joined_runs(matches: DataFrame) -> DataFrame:
+    """Equal runs that follow each other word by word in both documents, as one chain with a single seed."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for doc_id, other_id, places, others in zip(*(batch[c].to_pylist() for c in ("doc_id", "other_id", "places", "other_places"))):
+                a, b = np.array(places), np.array(others)
+                order = np.lexsort((a, a - b))
+                a, b = a[order], b[order]
+                begins = np.flatnonzero(np.concatenate(([True], (np.diff(a) != 1) | (np.diff(b) != 1))))
+                for i, end in zip(begins, np.append(begins[1:], len(a))):
+                    n = a[end - 1] - a[i] + SEED
+                    rows.append((doc_id, other_id, a[i], a[i] + n, b[i], b[i] + n, [0], [0]))
+            yield batch_of(CHAINS, list(zip(*rows)) or [[]] * 8)
+
+    return map_batches(matches, join, CHAINS)
+
+
 def _common(a: np.ndarray, b: np.ndarray) -> int:
     """Equal words from the start on."""
     n = min(len(a), len(b))
@@ -236,8 +278,9 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
 
     Words are parted by white space, A-Z count as a-z. ``likeness`` is the share of words that must
     agree in an alignment. One row per document, earlier document and passage, as ranges of words;
-    the earlier document is the one with the smallest doc_id that has the same seeds, so every
-    document that repeats a passage is named, and so is the one it repeats. Passages within one
+    the earlier document is the one with the smallest doc_id that has the same seeds or, where that
+    one holds too little of the passage, the same ``least_words`` words. So every document that
+    repeats a passage word for word is named, and so is one that it repeats. Passages within one
     document do not count. Null texts, null ids and texts shorter than a passage have none; a
     repeated row gives nothing new. Other columns are ignored.
     """
@@ -256,6 +299,17 @@ def shared_passages(docs: DataFrame, least_words: int = 50, likeness: float = 0.
         start = F.greatest(F.col(low) - margin, F.lit(0))
         return F.substring("words", start * 4 + 1, (F.col(high) + margin - start) * 4)
 
-    rows = found.join(words, "doc_id").withColumn("own", cut("low", "high")).drop("words")
-    rows = rows.join(words.withColumnRenamed("doc_id", "other_id"), "other_id").withColumn("other_words", cut("other_low", "other_high"))
-    return _aligned(rows.drop("words").withColumnRenamed("own", "words"), margin, least_words, likeness).distinct()
+    def compared(found: DataFrame) -> DataFrame:
+        rows = found.join(words, "doc_id").withColumn("own", cut("low", "high")).drop("words")
+        rows = rows.join(words.withColumnRenamed("doc_id", "other_id"), "other_id").withColumn("other_words", cut("other_low", "other_high"))
+        return _aligned(rows.drop("words").withColumnRenamed("own", "words"), margin, least_words, likeness).distinct()
+
+    near = stored(compared(found))
+    held = near.groupBy("doc_id").agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends"))
+    places = repeated.groupBy("doc_id").agg(F.collect_set("place").alias("places"))
+    runs = stored(_full_runs(words.join(places, "doc_id").join(held, "doc_id", "left"), least_words))
+    heads = runs.groupBy("run").agg(F.min(F.struct("doc_id", "place")).alias("head"), F.max(F.when(F.col("open"), F.col("doc_id"))).alias("last"))
+    heads = heads.where("last > head.doc_id").select("run", F.col("head.doc_id").alias("other_id"), F.col("head.place").alias("other_place"))
+    missed = runs.where("open").join(heads, "run").where("doc_id > other_id").groupBy("doc_id", "other_id").agg(
+        F.collect_list("place").alias("places"), F.collect_list("other_place").alias("other_places"))
+    return near.union(compared(stored(_joined_runs(missed))))
