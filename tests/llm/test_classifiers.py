@@ -38,6 +38,13 @@ def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     assert language.predict_language(no_docs, learned).count() == 0
 
 
+def test_a_language_in_two_scripts_is_learned_in_both(spark):
+    rows = [(i, prose(i, 40, "жа ши щу ро ня" if i % 3 == 0 else SOUNDS["aa"]), "aa") for i in range(90)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.learn_languages(docs.where("doc_id < 60"), sample_chars=7000)
+    assert language.predict_language(docs.where("doc_id >= 60"), learned).where("rejected").count() == 0
+
+
 def test_toxicity_of_unseen_texts(spark, odd_docs, no_docs):
     draw, rows = random.Random(3), []
     for i in range(600):

@@ -113,7 +113,8 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= sample_chars // 10)
     names, models, limits = [], [], []
-    rows = draw(known, "lang", sample_docs).select("lang", "text").toPandas().sort_values(["lang", "text"])
+    rows = draw(known, "lang", sample_docs).select("lang", F.xxhash64("doc_id").alias("place"), "text").toPandas()
+    rows = rows.sort_values(["lang", "place", "text"])  # by the hash, so that the bound of characters favours no script
     for name, texts in sorted(rows.groupby("lang")["text"]):
         texts = texts[texts.str.len().cumsum() <= sample_chars]
         chunks = [w for _, _, w in letter_words(pa.array(texts, pa.string())) if len(w.starts)]
