@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickbars.llm import contamination, fingerprints, language, near_duplicates, packing, passages, personal_data, records, toxicity
+from tickbars.llm import contamination, fingerprints, language, licenses, near_duplicates, packing, passages, personal_data, records, source_divergence, toxicity
 from tickbars.llm.tokens import tokenizer_path
 from tickbars.session import fresh_folder
 
@@ -80,3 +80,13 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
     count = lambda number: F.size(F.filter(by_pattern, lambda kind: kind == number)).cast("long")
     counts = [count(i).alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.spans_text(only_base=True), 256).alias("base_sha256"), personal_data.spans_text().alias("spans"))
+
+
+def diverging_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and the 50 terms that mark each source."""
+    return source_divergence.source_divergence(table(spark, root, "documents"), least_docs=30, top=50)
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.find_licenses(table(spark, root, "documents"))
