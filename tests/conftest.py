@@ -59,6 +59,8 @@ def _cell(v):
         if math.isnan(v):
             return "nan"
         return round(v, 9) + 0.0
+    if isinstance(v, list):
+        return tuple(map(_cell, v))
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if isinstance(v, pd.Timestamp):

@@ -8,7 +8,7 @@ import pytest
 
 from tests.conftest import assert_same_rows, data_root, spark_rows
 from tickbars.operators import anomalies, bars, reports
-from tickbars.operators.ingest import decode_ticks
+from tickbars.operators.ingest import dead_letters, decode_ticks
 from tickbars.plans import streams
 from tickbars.schemas import ANOMALY, BAR, TICK
 from tickbars.session import fresh_folder
@@ -61,6 +61,8 @@ def test_a_batch_replayed_without_rows_is_empty(spark):
 @pytest.mark.parametrize("time, want", [
     ("1767261600.5", "2026-01-01T10:00:00.500000"), ("1767261600", "2026-01-01T10:00:00"), ('"10:30"', None), ('"1767261600"', None),
     ('"2026-01-01T15:30:00+05:30"', "2026-01-01T10:00:00"), ('"2026-01-01 10:00:00"', "2026-01-01T10:00:00"), ("true", None), ("null", None),
+    ('"2026-01-01T10:15"', "2026-01-01T10:15:00"), ('"2026-01-01T10:15:00+05"', "2026-01-01T05:15:00"), ('"2026-01-01T10:15-05"', "2026-01-01T15:15:00"),
+    ('"2026-01-01T10:15Z"', "2026-01-01T10:15:00"), ('"2026-01-01T10:15+0530"', "2026-01-01T04:45:00"), ('"2026-01-01"', None),
 ])
 def test_event_times(spark, time, want):
     value = '{"event_id": "e", "event_time": ' + time + "}"
@@ -70,8 +72,11 @@ def test_event_times(spark, time, want):
     assert tuple(found) == (expected, "e")
 
 
-def test_text_after_the_object_makes_a_message_unreadable(spark):
-    assert not any(decode_ticks(spark.createDataFrame([('{"event_id": "e"} more',)], "value string")).first())
+@pytest.mark.parametrize("value", ['{"event_id": "e"} more', '{"event_id": "e"} more }', '{"event_id": "e"}{"x": 1}', '[{"event_id": "e"}]', '{"event_id": "e"', "", "7"])
+def test_anything_but_one_object_makes_a_message_unreadable(spark, value):
+    messages = spark.createDataFrame([(0, 0, None, None, value.encode())], "partition int, offset long, timestamp timestamp, key binary, value binary")
+    assert not any(decode_ticks(messages).first())
+    assert dead_letters(messages).first().bad_fields == ["value"]
 
 
 def test_expanding_scores_group_whole_bars_at_most_once(spark):

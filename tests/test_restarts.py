@@ -5,10 +5,9 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime, timedelta
 
-import pytest
-
-from tickbars.schemas import BAR, TICK
-from tickbars.sources.layers import read_layer_stream, write_layer_stream
+from tickbars import settings
+from tickbars.schemas import ANOMALY, BAR, TICK
+from tickbars.sources.layers import read_batches, read_layer_stream, write_layer_stream
 from tickbars.sources.topic import read_topic_folder
 from tickbars.streaming import stages as S
 
@@ -62,36 +61,39 @@ def test_continuous_stages_can_be_stopped(spark):
                           "timestamp TIMESTAMP, timestampType INT").write.parquet(topic)
     run = S.run_stages(read_topic_folder(spark, topic), f"{work}/stages", trigger="1 second", available_now=False)
     try:
-        assert len(run.queries) == 6 and all(q.isActive for q in run.queries)
+        assert len(run.queries) == 5 and all(q.isActive for q in run.queries)
     finally:
         for q in run.queries:
             q.stop()
     assert not any(q.isActive for q in run.queries)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_rollup_baseline_equals_the_full_rescan(spark, folder):
-    from pyspark.sql import functions as F
-
-    from tests.conftest import data_root, spark_rows
-    from tickbars.schemas import ANOMALY, DAILY_VOLUME
-    from tickbars.sources.layers import read_batches
-    from tickbars.sources.tables import read_table
-
-    bars = read_table(spark, data_root(folder), "minute_bars").withColumn(
-        "_day", F.floor(F.unix_micros("window_start") / 86_400_000_000)
-    )
-    days = sorted(r[0] for r in bars.select("_day").distinct().collect())
-    work = tempfile.mkdtemp(prefix="rollup-")
-    stored, rollup = f"{work}/bars", f"{work}/volume_by_day"
-    for day in days:
-        bars.filter(F.col("_day") == day).drop("_day").write.mode("append").parquet(stored)
-        _run(spark, S.volume_rollup, stored, rollup, f"{work}/ck-rollup", BAR)
-        S.start_anomalies(read_layer_stream(spark, stored, BAR), stored, f"{work}/rolled", f"{work}/ck-rolled",
-                          available_now=True, rollup_path=rollup).awaitTermination()
-        S.start_anomalies(read_layer_stream(spark, stored, BAR), stored, f"{work}/full", f"{work}/ck-full",
-                          available_now=True).awaitTermination()
-    assert spark.read.schema(DAILY_VOLUME).parquet(rollup).count() > 0
-    rolled = spark_rows(read_batches(spark, f"{work}/rolled", ANOMALY))
-    full = spark_rows(read_batches(spark, f"{work}/full", ANOMALY))
-    assert sorted(rolled, key=repr) == sorted(full, key=repr) and len(full) > 0
+def _bar(symbol: str, day: int, volume: int, minute: int = 0):
+    start = START + timedelta(days=day, minutes=minute)
+    return (symbol, "NSE", start, start + timedelta(minutes=1), 1.0, 1.0, 1.0, 1.0, 1.0, 0.0, 0.0, volume, 1)
+
+
+def test_baseline_from_daily_volumes_equals_the_full_rescan(spark, monkeypatch):
+    """Also with a bar that is stored days late, batches within a day, and after old volumes were added up."""
+    monkeypatch.setattr(settings, "VOLUME_BATCHES", 3)
+    batches = [[_bar("AAA", 0, 10), _bar("BBB", 0, 5)], [_bar("AAA", 1, 10)], [_bar("AAA", 1, 900, minute=5)], [_bar("AAA", 4, 20)],
+               [_bar("AAA", 2, 4000), _bar("BBB", 4, 900, minute=3)], [_bar("AAA", 5, 3000)], [_bar("AAA", 5, 9000, minute=2)], [_bar("AAA", 6, 7000), _bar("BBB", 6, 5000)]]
+    work = tempfile.mkdtemp(prefix="volumes-")
+    stored = f"{work}/bars"
+    for batch in batches:
+        spark.createDataFrame(batch, BAR).write.mode("append").parquet(stored)
+        for name, volumes in (("summed", f"{work}/volumes"), ("full", None)):
+            S.start_anomalies(read_layer_stream(spark, stored, BAR), stored, f"{work}/{name}", f"{work}/ck-{name}",
+                              available_now=True, volumes_path=volumes).awaitTermination()
+    summed, full = (sorted(map(str, read_batches(spark, f"{work}/{name}", ANOMALY).collect())) for name in ("summed", "full"))
+    assert summed == full and len(full) > 2
+    # With the late bar of 4000, the mean before day 6 is 2420, and 7000 is below three times that; without it, it would be above.
+    assert not any("AAA" in row and "2026, 1, 7" in row for row in summed)
+
+
+def test_replayed_batches_keep_their_volumes(spark):
+    path = tempfile.mkdtemp(prefix="replayed-volumes-")
+    for number in (0, 1, 1, 0):
+        S.store_volumes(spark.createDataFrame([_bar("AAA", number, 10 + number)], BAR), path, number)
+    assert sorted(r.volume_sum for r in S.volumes_before(spark, path, 2).collect()) == [10, 11]
+    assert [r.volume_sum for r in S.volumes_before(spark, path, 1).collect()] == [10]

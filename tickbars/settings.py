@@ -4,8 +4,8 @@
 BAR_WIDTH = "1 minute"
 LATENESS = "10 minutes"
 
-# How late a bar may be stored and still enter the daily volume rollup.
-ROLLUP_LATENESS = "1 day"
+# Batches of the anomaly stream after which their stored daily volumes are added up.
+VOLUME_BATCHES = 100
 
 # Anomaly thresholds: absolute percentage move of a bar, and bar volume over
 # the symbol's historical mean bar volume.
@@ -29,4 +29,5 @@ QUOTE_SOURCE = "quote_poller"
 # Dashboard row limits.
 DEFAULT_ROWS = 30
 LATEST_RECORDS_ROWS = 10
+SNAPSHOT_ROWS = 100
 TOP_ROWS = 10

@@ -3,8 +3,7 @@
 topic -> Bronze (decode, keep every message) -> Silver (validate, watermark,
 deduplicate) -> bars (closed 1-minute windows) -> anomalies (each micro-batch
 scored against the stored bars). Beside them, a quarantine stage keeps the
-invalid Bronze rows and a rollup stage keeps closed days of bar volume for the
-anomaly baseline. Each stage is its own query with its own checkpoint, so each
+invalid Bronze rows. Each stage is its own query with its own checkpoint, so each
 can be restarted and resumes where it stopped.
 """
 
@@ -12,18 +11,18 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickbars import settings
 from tickbars.functions.predicates import reject_reason, valid_tick
-from tickbars.operators.anomalies import daily_volume, detect_anomalies
+from tickbars.operators.anomalies import attach_baseline, daily_volume, detect_anomalies, rolled_baseline_sums, score
 from tickbars.operators.bars import stream_bars
 from tickbars.operators.cleaning import clean_ticks
 from tickbars.operators.ingest import decode_ticks
 from tickbars.schemas import BAR, DAILY_VOLUME, TICK
-from tickbars.sources.layers import append_batch, read_layer_stream, write_layer_stream
-from tickbars.sources.tables import read_layer
+from tickbars.sources.layers import append_batch, read_batches, read_layer_stream, write_layer_stream
 
 
 def bronze(messages: DataFrame) -> DataFrame:
@@ -56,9 +55,26 @@ def clean_bars(ticks: DataFrame, width: str = settings.BAR_WIDTH, delay: str = s
     return closed_bars(silver(ticks, delay), width, delay=None)
 
 
-def volume_rollup(bars: DataFrame, lateness: str = settings.ROLLUP_LATENESS) -> DataFrame:
-    """Stream of closed days of the daily volume rollup, one row per (symbol, day), append-only."""
-    return daily_volume(bars, lateness)
+def volumes_before(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """Daily volumes per symbol of the bars in all batches before ``batch_id``, as ``store_volumes`` has kept them.
+
+    There are a few rows per symbol and day: one that adds up older batches, and one for each later batch.
+    """
+    base = max(batch_id - 1, 0) // settings.VOLUME_BATCHES * settings.VOLUME_BATCHES
+    older = read_batches(spark, f"{path}/sums", DAILY_VOLUME, base, base + 1)
+    return older.unionByName(read_batches(spark, f"{path}/batches", DAILY_VOLUME, base, batch_id))
+
+
+def store_volumes(batch: DataFrame, path: str, batch_id: int) -> None:
+    """Keep a batch's daily volumes under its number, and now and then the sum of all before it.
+
+    A replayed batch writes the same again, and a late bar counts from its own batch on.
+    """
+    append_batch(daily_volume(batch), f"{path}/batches", batch_id)
+    if batch_id and batch_id % settings.VOLUME_BATCHES == 0:
+        sums = [F.sum(c).alias(c) for c in ("volume_sum", "bar_count")]
+        before = volumes_before(batch.sparkSession, path, batch_id).groupBy("symbol", "day_start", "day_end").agg(*sums)
+        append_batch(before, f"{path}/sums", batch_id)
 
 
 def start_anomalies(
@@ -70,26 +86,33 @@ def start_anomalies(
     available_now: bool = False,
     price_pct: float = settings.PRICE_MOVE_PCT,
     volume_ratio: float = settings.VOLUME_RATIO,
-    rollup_path: str | None = None,
+    volumes_path: str | None = None,
 ) -> StreamingQuery:
     """Score every non-empty micro-batch of bars against the stored bars and store its anomalies.
 
     The baseline is the stored history before the batch's earliest window.
-    With ``rollup_path`` (the layer of ``volume_rollup``), closed days come
-    from the rollup and only the bars after them are scanned. Each batch is
+    With ``volumes_path``, a folder of this stream's own, the stream keeps daily
+    volumes of the bars it has seen there: a baseline then reads these, and
+    stored bars only of the day that the batch begins in. Each batch is
     written under its batch number, so a replayed batch replaces its own rows
     instead of adding them again.
     """
     spark = bars.sparkSession
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
         batch = batch.persist()
         try:
+            start = batch.agg(F.unix_micros(F.min("window_start"))).first()[0]
+            if volumes_path:
+                store_volumes(batch, volumes_path, batch_id)
+            if start is None:
+                return
             history = spark.read.schema(BAR).parquet(history_path)
-            rollup = read_layer(spark, rollup_path, DAILY_VOLUME, missing_ok=True) if rollup_path else None
-            anomalies = detect_anomalies(batch, history, price_pct, volume_ratio, rollup)
+            if volumes_path:
+                baseline = rolled_baseline_sums(history, volumes_before(spark, volumes_path, batch_id), F.timestamp_micros(F.lit(start)))
+                anomalies = score(attach_baseline(batch, baseline), price_pct, volume_ratio)
+            else:
+                anomalies = detect_anomalies(batch, history, price_pct, volume_ratio)
             append_batch(anomalies, out_path, batch_id)
         finally:
             batch.unpersist()
@@ -121,9 +144,8 @@ def run_stages(
 ) -> LayerPaths:
     """Run topic-to-Bronze, Bronze-to-Silver, Silver-to-bars and bars-to-anomalies as four stream queries.
 
-    ``messages`` is a stream of topic records, from ``read_topic`` or ``read_topic_folder``. A fifth query writes the invalid Bronze rows to a quarantine layer beside
-    Silver, and a sixth keeps the daily volume rollup the anomaly stage reads
-    instead of rescanning every stored bar.
+    ``messages`` is a stream of topic records, from ``read_topic`` or ``read_topic_folder``. A fifth query writes the invalid
+    Bronze rows to a quarantine layer beside Silver. Called again with the same ``root``, all stages resume.
 
     With ``available_now`` the stages drain one after another, since each sees
     only what its source held when it started; otherwise all of them keep running
@@ -144,14 +166,17 @@ def run_stages(
     go(write_layer_stream(rejected, paths.layer("quarantine"), paths.checkpoint("quarantine"), trigger, available_now))
     clean = read_layer_stream(spark, paths.layer("silver"), TICK)
     go(write_layer_stream(closed_bars(clean), paths.layer("bars"), paths.checkpoint("bars"), trigger, available_now))
-    rollup = paths.layer("volume_by_day")
-    days = volume_rollup(read_layer_stream(spark, paths.layer("bars"), BAR))
-    go(write_layer_stream(days, rollup, paths.checkpoint("volume_by_day"), trigger, available_now))
     bars = read_layer_stream(spark, paths.layer("bars"), BAR)
     go(
         start_anomalies(
             bars, paths.layer("bars"), paths.layer("anomalies"), paths.checkpoint("anomalies"), trigger, available_now,
-            rollup_path=rollup,
+            volumes_path=paths.layer("volumes"),
         )
     )
     return paths
+
+
+def state_counts(query: StreamingQuery) -> dict[str, int]:
+    """Rows that a finished stateful query has stored keys for, and rows that its watermark has dropped."""
+    found = [op for p in query.recentProgress for op in p.stateOperators]
+    return {"stored": sum(op.numRowsUpdated for op in found), "dropped_late": sum(op.numRowsDroppedByWatermark for op in found)}
