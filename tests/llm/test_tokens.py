@@ -27,6 +27,15 @@ def test_encoder_equals_the_tokenizer(name):
         assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == plain.encode(text, add_special_tokens=False).ids
 
 
+def test_letters_that_come_apart_keep_their_ids():
+    """Every kind of letter, before a full stop and between other letters."""
+    encoder, plain = Encoder(tokenizer_path()), Tokenizer.from_file(tokenizer_path())
+    letters = [c for c in map(chr, range(0x80, 0x30000)) if c.isalpha() and ord(c) % 7 == 0 or c in "İक़ख़ड़"]
+    texts = [" ".join(f"{c}. A{c}b{c}, {c.upper()}?" for c in letters[i : i + 50]) for i in range(0, len(letters), 50)]
+    for text, ids in zip(texts, plain.encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(encoder.encode(text), encoder.dtype).tolist() == ids.ids, text
+
+
 def test_records_come_back_in_order(spark, odd_docs, no_docs):
     plain = Tokenizer.from_file(tokenizer_path())
     folder = fresh_folder(spark, "records")

@@ -27,6 +27,7 @@ SAMPLE_DOCS, SAMPLE_CHARS = 400, 600_000
 #: A text of fewer letters is never rejected; others are beyond this many times the strangest learned text.
 FEW_LETTERS, STRANGER = 30, 2.5
 PREDICTED = "lang_pred string, score double, bits_per_letter double, rejected boolean"
+ADDED = [x.split()[0] for x in PREDICTED.split(", ")]
 
 
 @dataclass
@@ -138,8 +139,7 @@ def predict_language(docs: DataFrame, languages: Languages) -> DataFrame:
     of ``docs`` stay; equal names lose against the added ones.
     """
     shared = docs.sparkSession.sparkContext.broadcast(languages)  # its size is bounded by the sample
-    added = [x.split()[0] for x in PREDICTED.split(", ")]
-    packed = docs.select(F.struct(*[c for c in docs.columns if c not in added]).alias("doc"), F.col("text"))
+    packed = docs.select(F.struct(*[c for c in docs.columns if c not in ADDED]).alias("doc"))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         learned = shared.value
@@ -147,7 +147,7 @@ def predict_language(docs: DataFrame, languages: Languages) -> DataFrame:
         names = np.array([*learned.names, "und"], object)
         for batch in batches:
             found: list[tuple] = []
-            for _, _, words in letter_words(batch["text"]) if learned.names else ():
+            for _, _, words in letter_words(pa.compute.struct_field(batch["doc"], "text")) if learned.names else ():
                 bits, letters = learned.text_bits(words, results(words))
                 best = bits.argmin(1)
                 least = bits.min(1)
@@ -159,8 +159,8 @@ def predict_language(docs: DataFrame, languages: Languages) -> DataFrame:
                 n = batch.num_rows
                 found = [(names[np.full(n, -1)], np.zeros(n), np.zeros(n), np.ones(n, bool))]
             done = batch_of(PREDICTED, [np.concatenate(x) for x in zip(*found)])
-            yield pa.RecordBatch.from_arrays([batch["doc"], *done.columns], names=["doc", *added])
+            yield pa.RecordBatch.from_arrays([batch["doc"], *done.columns], names=["doc", *ADDED])
 
     schema = StructType([packed.schema["doc"], *StructType.fromDDL(PREDICTED)])
-    return map_batches(packed, predict, schema).select("doc.*", *added)
+    return map_batches(packed, predict, schema).select("doc.*", *ADDED)
 

@@ -7,8 +7,8 @@ import os
 
 import numpy as np
 
-#: Letter runs, and blank-separated words, whose ids a task keeps at once (about 200 MB).
-HELD_RUNS, HELD_WORDS = 900_000, 250_000
+#: Letter runs, and blank-separated words, whose ids a task keeps at once (about 100 MB).
+HELD_RUNS, HELD_WORDS = 400_000, 150_000
 #: What may follow a word and never joins its letters to one piece.
 TAIL = "0123456789.,;:!?()[]{}<>\"#$%&*+-/=@\\^_`|~"
 
@@ -36,6 +36,7 @@ class Encoder:
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         a, b, both = (self._whole([x])[0] for x in ("ab, c", "Δ1.", " ab, c  Δ1."))
         self.by_word = both == a + b and bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
+        self.any_case = self._whole(["Ab"]) == self._whole(["ab"])
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
         if self.by_word:
@@ -60,12 +61,21 @@ class Encoder:
             else:
                 self.runs.update(zip(part, self._whole(part)))
 
+    def _stays_letters(self, run: str) -> bool:
+        """Whether the tokenizer sees letters only: some it takes apart into a letter and a mark, which joins what follows."""
+        normalizer = self.tokenizer.normalizer
+        return run.isalpha() and (run.isascii() or not normalizer or normalizer.normalize_str(run).isalpha())
+
+    def forget(self) -> None:
+        """Free the ids kept so far."""
+        self.words, self.runs = {}, {}
+
     def _learn_words(self, words: list[str]) -> None:
         parts = []
         for word in words:
             head = word.rstrip(TAIL)
-            if head.isalpha():
-                parts.append((word, head.lower() if head.isascii() else head, word[len(head) :]))
+            if self._stays_letters(head):
+                parts.append((word, head.lower() if self.any_case and head.isascii() else head, word[len(head) :]))
             else:
                 parts.append((word, "", word))
         heads = {x[1] for x in parts}.difference(self.runs)
@@ -97,5 +107,5 @@ class Encoder:
 
 @functools.cache
 def encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a Python worker."""
+    """One encoder for all tasks of a Python worker. A task that is done lets it ``forget`` its words."""
     return Encoder(path)
