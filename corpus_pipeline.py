@@ -21,10 +21,19 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in one of the table's languages; a missing ``lang`` is filled in."""
-    named = docs.select(F.struct(*docs.columns).alias("doc"), "doc_id", "text")
-    found = language.predict_language(named, language.learn_languages(docs)).where("NOT rejected")
-    return found.select("doc.*", "lang_pred").withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Documents in one of the table's languages; a missing ``lang`` is filled in.
+
+    Null texts and texts without letters have no language and go. If no document names its
+    language, none can be learned, and all documents stay as they are.
+    """
+    languages = language.learn_languages(docs)
+    if not languages.names:
+        return docs
+    # Columns of the documents that are named like a prediction keep their values under another name.
+    own = {c: f"_own_{c}" for c in docs.columns if c in language.ADDED}
+    found = language.predict_language(docs.withColumnsRenamed(own), languages).where("NOT rejected")
+    filled = found.withColumn("lang", F.coalesce("lang", "lang_pred")).drop(*language.ADDED)
+    return filled.withColumnsRenamed({new: old for old, new in own.items()}).select(*docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
