@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import json
+
 from tests.conftest import data_root
+from tickbars.operators import signals
 from tickbars.plans import gold
 
 
@@ -27,7 +30,7 @@ def test_dashboard_refresh_for_unknown_symbol_is_empty_but_present(spark):
 def test_report_sections_match_their_queries(spark):
     root = data_root("sf0.01")
     report = gold.gold_analysis_report(spark, root).collect()
-    assert {r.section for r in report} == {"summary", "busiest", "anomalies", "records"}
+    assert {r.section for r in report} == {"schema", "sample", "summary", "busiest", "anomalies", "records"}
     records = {r.metric: r.value for r in report if r.section == "records"}
     counts = gold.record_counts(spark, root).collect()[0]
     assert records == {"metrics_records": counts.metrics_records, "anomaly_records": counts.anomaly_records}
@@ -70,3 +73,19 @@ def test_command_line_types_parameters_like_their_defaults():
     assert _value("50", 30) == 50 and isinstance(_value("50", 30), int)
     assert _value("1234", None) == "1234" and _value("none", None) is None
     assert _value("2.5", 1.0) == 2.5
+
+
+def test_report_shows_schemas_and_newest_rows(spark):
+    root = data_root("sf0.001")
+    rows = gold.gold_analysis_report(spark, root, samples=3).collect()
+    types = {r.metric: r.text for r in rows if r.section == "schema"}
+    assert types["minute_bars.total_volume"] == "bigint" and len(types) == 25
+    newest = [json.loads(r.text) for r in rows if r.section == "sample" and r.metric == "minute_bars"]
+    assert [r["symbol"] for r in newest] and len(newest) == 3
+
+
+def test_mean_aftermath_counts_every_anomaly(spark):
+    after = gold.anomaly_aftermath(spark, data_root("odd"))
+    means = signals.mean_aftermath(after).collect()
+    assert sum(r.anomalies for r in means) == after.count()
+    assert all(r.with_later_bar <= r.anomalies for r in means) and any(r.mean_change_pct for r in means)

@@ -13,6 +13,7 @@ from tickbars.operators import anomalies as A
 from tickbars.operators import history as H
 from tickbars.operators import quality as Q
 from tickbars.operators import reports as R
+from tickbars.operators import signals as G
 from tickbars.schemas import ANOMALY, BAR_COLUMNS
 from tickbars.session import fresh_folder
 from tickbars.sources.tables import read_layer, read_table
@@ -137,6 +138,28 @@ def zscore_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) ->
     return H.zscore_anomalies(_bars(spark, root), threshold)
 
 
+def anomaly_alerts(spark: SparkSession, root: str, quiet_minutes: int = 10, out: str | None = None) -> DataFrame:
+    """One alert per burst of a symbol's anomalies, written to an outbox folder at ``out`` that a notifier reads."""
+    out = out or fresh_folder(spark, "alerts")
+    G.anomaly_alerts(_anomalies(spark, root), quiet_minutes).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def anomaly_aftermath(spark: SparkSession, root: str, horizons: Sequence[int] = (5, 15, 60)) -> DataFrame:
+    """What the price did in the minutes after each recorded anomaly; ``signals.mean_aftermath`` sums it up per type."""
+    return G.anomaly_aftermath(_anomalies(spark, root), _bars(spark, root), horizons)
+
+
+def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Market minutes without a bar for each watched stock and day, and the longest gap."""
+    return G.bar_coverage(_bars(spark, root), read_table(spark, root, "instruments"))
+
+
+def bar_indicators(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """Moving average, deviation from it and recent volatility of every stored bar."""
+    return G.bar_indicators(_bars(spark, root), n)
+
+
 def compact_anomaly_log(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Repair the anomaly log after replayed batches: each distinct record once.
 
@@ -233,15 +256,17 @@ def dashboard_refresh(spark: SparkSession, root: str, symbol: str | None = None,
     )
 
 
-def gold_analysis_report(spark: SparkSession, root: str, n: int = settings.TOP_ROWS) -> DataFrame:
-    """The batch report over the Gold tables as one long table of (section, symbol, window_start, metric, value).
+def gold_analysis_report(spark: SparkSession, root: str, n: int = settings.TOP_ROWS, samples: int = 5) -> DataFrame:
+    """The batch report over the Gold tables as one long table of (section, symbol, window_start, metric, value, text).
 
-    Sections: 'summary' (per-symbol mean, lowest and highest price and total
-    volume), 'busiest' (the ``n`` busiest bars), 'anomalies' (anomaly rows per
-    symbol) and 'records' (row counts of both tables). Schemas and sample rows
-    are what ``printSchema`` and ``show`` print and are not repeated here.
+    Sections: 'schema' (column names and, as text, their types), 'sample' (the newest ``samples``
+    rows of each table as JSON text), 'summary' (per-symbol mean, lowest and highest price and total
+    volume), 'busiest' (the ``n`` busiest bars), 'anomalies' (anomaly rows per symbol) and
+    'records' (row counts of both tables).
     """
-    bars, anomalies = _bars(spark, root), _anomalies(spark, root)
+    tables = {"minute_bars": _bars(spark, root), "anomaly_log": _anomalies(spark, root)}
+    bars, anomalies = tables.values()
+    shape = "section STRING, symbol STRING, window_start TIMESTAMP, metric STRING, value DOUBLE, text STRING"
 
     def long(df, section, metrics, window=None):
         symbol = F.col("symbol") if "symbol" in df.columns else F.lit(None).cast("string")
@@ -249,15 +274,21 @@ def gold_analysis_report(spark: SparkSession, root: str, n: int = settings.TOP_R
         pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics])
         return df.select(
             F.lit(section).alias("section"), symbol.alias("symbol"), start.alias("window_start"), F.explode(pairs).alias("_m")
-        ).select("section", "symbol", "window_start", "_m.metric", "_m.value")
+        ).select("section", "symbol", "window_start", "_m.metric", "_m.value", F.lit(None).cast("string").alias("text"))
 
-    parts = [
+    def sample(name, df):
+        newest = df.orderBy(*recency(df.columns)).limit(samples)
+        return newest.select(F.lit("sample").alias("section"), "symbol", "window_start", F.lit(name).alias("metric"),
+                             F.lit(None).cast("double").alias("value"), F.to_json(F.struct(*df.columns)).alias("text"))
+
+    fields = [("schema", None, None, f"{name}.{f.name}", None, f.dataType.simpleString()) for name, df in tables.items() for f in df.schema]
+    report = spark.createDataFrame(fields, shape)
+    for part in (
+        *[sample(name, df) for name, df in tables.items()],
         long(R.symbol_summary(bars), "summary", ["avg_price", "lowest_price", "highest_price", "total_volume"]),
         long(R.top_volume_bars(bars, n), "busiest", ["total_volume"], window="window_start"),
         long(R.anomaly_counts(anomalies), "anomalies", ["anomaly_count"]),
         long(R.record_counts(bars, anomalies), "records", ["metrics_records", "anomaly_records"]),
-    ]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
+    ):
+        report = report.unionByName(part)
     return report
