@@ -177,10 +177,10 @@ def test_expand_copies_splits_huge_groups(spark):
 def test_decode_follows_the_message_rules(spark):
     # Payloads made up for the test, one per decoding rule.
     values = [
-        '{"event_id": 7, "symbol": "ab ", "price": NaN, "volume": 12, "event_time": "2026-09-23T10:30:00+05:30"}',
-        '{"event_id": "x", "price": "NaN", "volume": 12.5, "event_time": "2026-09-23T10:30:00"}',
+        '{"event_id": 7, "symbol": "ab ", "price": NaN, "volume": 12, "event_time": "2026-04-17T11:45:00+05:30"}',
+        '{"event_id": "x", "price": "NaN", "volume": 12.5, "event_time": "2026-04-17T11:45:00"}',
         '{"event_id": "x", "price": -Infinity, "volume": 3, "event_time": 1700000000, "extra": 1}',
-        '{"event_id": "x", "price": "1.5", "event_time": "2026-09-23 at 10:30"}',
+        '{"event_id": "x", "price": "1.5", "event_time": "2026-04-17 at 11:45"}',
         '[{"event_id": "x"}]',
         "quote unavailable",
         "",
@@ -189,8 +189,8 @@ def test_decode_follows_the_message_rules(spark):
     msgs = spark.createDataFrame([(None if v is None else bytearray(v.encode()),) for v in values], "value BINARY")
     rows = I.decode_ticks(msgs).collect()
     assert (rows[0].event_id, rows[0].symbol, rows[0].volume) == ("7", "ab ", 12)
-    assert rows[0].price != rows[0].price and rows[0].event_time == ts("2026-09-23 05:00:00")
-    assert (rows[1].price, rows[1].volume, rows[1].event_time) == (None, None, ts("2026-09-23 10:30:00"))
+    assert rows[0].price != rows[0].price and rows[0].event_time == ts("2026-04-17 06:15:00")
+    assert (rows[1].price, rows[1].volume, rows[1].event_time) == (None, None, ts("2026-04-17 11:45:00"))
     assert (rows[2].price, rows[2].event_time) == (float("-inf"), ts("2023-11-14 22:13:20"))
     assert (rows[3].price, rows[3].event_time, rows[3].event_id) == (None, None, "x")
     assert all(all(v is None for v in r) for r in rows[4:])
