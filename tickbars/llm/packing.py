@@ -71,10 +71,12 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets, gaps
 
 
-def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
+def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_words: bool = True) -> DataFrame:
     """Each document's ids, closed by ``end_id``, as pieces: only documents beyond ``capacity`` are cut.
 
-    A null text is empty: its piece holds the end id alone. Other columns are ignored.
+    A null text is empty: its piece holds the end id alone. Other columns are ignored. Each Python
+    worker keeps the ids of words for its later tasks, which saves time and holds about 200 MB;
+    without ``keep_words`` they are freed with each task.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,7 +92,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) ->
                         rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
                 yield batch_of(PIECES, list(zip(*rows)) or [[]] * 5)
         finally:
-            tokens.forget()
+            if not keep_words:
+                tokens.forget()
 
     return map_batches(docs.select("doc_id", "text"), cut, PIECES)
 

@@ -95,7 +95,6 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int, sha
                     offset, first = offset + len(record), first + len(ids) // size
                 yield batch_of(INDEX, list(zip(*rows)) or [[]] * 8)
         finally:
-            tokens.forget()
             if out is not None:
                 out.close()
 

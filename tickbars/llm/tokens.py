@@ -7,8 +7,8 @@ import os
 
 import numpy as np
 
-#: Letter runs, and blank-separated words, whose ids a task keeps at once (about 100 MB).
-HELD_RUNS, HELD_WORDS = 400_000, 150_000
+#: Letter runs, and blank-separated words, whose ids a task keeps at once (about 200 MB).
+HELD_RUNS, HELD_WORDS = 900_000, 250_000
 #: What may follow a word and never joins its letters to one piece.
 TAIL = "0123456789.,;:!?()[]{}<>\"#$%&*+-/=@\\^_`|~"
 
@@ -107,5 +107,5 @@ class Encoder:
 
 @functools.cache
 def encoder(path: str) -> Encoder:
-    """One encoder for all tasks of a Python worker. A task that is done lets it ``forget`` its words."""
+    """One encoder for all tasks of a Python worker, which later tasks find with the words of earlier ones."""
     return Encoder(path)
