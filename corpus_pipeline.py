@@ -55,7 +55,9 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place of each document's tokens in sequences of at most 2048."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_path(), capacity=2048, end_id=0), capacity=2048)
+    # Python workers live on after this stage, so their words are freed for whatever runs next.
+    pieces = packing.token_pieces(docs, tokenizer_path(), capacity=2048, end_id=0, keep_words=False)
+    return packing.pack(pieces, capacity=2048)
 
 
 STAGES = [
