@@ -37,6 +37,7 @@ class Encoder:
         a, b, both = (self._whole([x])[0] for x in ("ab, c", "Δ1.", " ab, c  Δ1."))
         self.by_word = both == a + b and bool(getattr(self.tokenizer.model, "end_of_word_suffix", None))
         self.any_case = self._whole(["Ab"]) == self._whole(["ab"])
+        self.letters: dict[str, bool] = {}
         self.words: dict[str, bytes] = {}
         self.runs: dict[str, bytes] = {}
         if self.by_word:
@@ -61,10 +62,12 @@ class Encoder:
             else:
                 self.runs.update(zip(part, self._whole(part)))
 
-    def _stays_letters(self, run: str) -> bool:
-        """Whether the tokenizer sees letters only: some it takes apart into a letter and a mark, which joins what follows."""
-        normalizer = self.tokenizer.normalizer
-        return run.isalpha() and (run.isascii() or not normalizer or normalizer.normalize_str(run).isalpha())
+    def _stays_letter(self, char: str) -> bool:
+        """Whether the tokenizer sees a letter: some it takes apart into a letter and a mark, which joins what follows."""
+        if char not in self.letters:
+            normalizer = self.tokenizer.normalizer
+            self.letters[char] = not normalizer or normalizer.normalize_str(char).isalpha()
+        return self.letters[char]
 
     def forget(self) -> None:
         """Free the ids kept so far."""
@@ -74,7 +77,7 @@ class Encoder:
         parts = []
         for word in words:
             head = word.rstrip(TAIL)
-            if self._stays_letters(head):
+            if head.isalpha() and (head.isascii() or all(map(self._stays_letter, head))):
                 parts.append((word, head.lower() if self.any_case and head.isascii() else head, word[len(head) :]))
             else:
                 parts.append((word, "", word))
