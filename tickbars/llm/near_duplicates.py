@@ -1,8 +1,9 @@
 """Documents that share most of their word n-grams, found exactly by a prefix-tree join.
 
 1. Every text becomes its set of n-gram hashes; equal sets are one set from here on.
-2. The hashes are dealt by value. A hash that only one set holds can be in no intersection, so
-   a set whose other hashes are too few for the similarity asked for is done.
+2. The hashes are dealt by value, and those that several sets hold return to their sets. A hash
+   that only one set holds can be in no intersection, so a set whose other hashes are too few for
+   the similarity asked for is done. Both ways, a task packs what goes to one other task in a row.
 3. The hashes of the remaining sets get a global order, rarest first. Two similar sets share one
    of their first few hashes, so sets that are not connected through those are in separate groups.
 4. Each group's sets go into a tree of their ordered hashes; a set meets all others in one
@@ -26,7 +27,8 @@ from tickbars.llm.spans import BASE, byte_chunks, find_words, lower_ascii, mixed
 #: Text per range of hash values, and smallest and largest block that a large group is dealt into.
 RANGE_BYTES, BLOCK, MOST_BLOCK = 12 << 20, 100, 4000
 DEALT = "part int, doc_id long, n long, set_id long, keys binary, sets binary, counts binary"
-SHARED = "doc_id long, n long, set_id long, keys array<long>, counts array<int>"
+HELD = "part int, source int, doc_id long, n long, set_id long, keys binary, sets binary, counts binary, holders binary"
+SETS = "doc_id long, n long, set_id long, elements array<long>, prefix int"
 LINKS = "a long, b long"
 
 
@@ -48,8 +50,16 @@ def _sets(units: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, n
     return hashes, owner, sizes, ids
 
 
+def _home(ids: np.ndarray, parts: int) -> np.ndarray:
+    """The part in which a set's shared hashes come together."""
+    return (ids.view(np.uint64) % np.uint64(parts)).astype(np.int64)
+
+
 def _dealt_hashes(docs: DataFrame, n: int, parts: int) -> DataFrame:
-    """A row for each document, and for each range of hash values the hashes of some sets."""
+    """A row for each document, and for each range of hash values the hashes of some sets.
+
+    The first row that a task has of each set goes to the set's own part, all others anywhere.
+    """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -58,13 +68,13 @@ def _dealt_hashes(docs: DataFrame, n: int, parts: int) -> DataFrame:
                 doc_ids = batch["doc_id"].slice(row, end - row)
                 hashes, owner, sizes, ids = _sets(units, offsets, n)
                 empty = [None] * len(ids)
-                home = ((np.arange(len(ids)) + row) % parts).astype(np.int32)  # anywhere, but evenly
-                yield batch_of(DEALT, (home, doc_ids, sizes, pa.array(ids, mask=sizes == 0), empty, empty, empty))
                 new = np.zeros(len(ids), bool)
                 for i, x in enumerate(ids.tolist()):  # equal sets of this task are dealt once
                     if sizes[i] and x not in seen:
                         seen.add(x)
                         new[i] = True
+                home = np.where(new, _home(ids, parts), (np.arange(len(ids)) + row) % parts).astype(np.int32)
+                yield batch_of(DEALT, (home, doc_ids, sizes, pa.array(ids, mask=sizes == 0), empty, empty, empty))
                 hashes, owner = hashes[new[owner]], owner[new[owner]]
                 part = (hashes % np.uint64(parts)).astype(np.int64)
                 order = np.argsort(part, kind="stable")  # within a part, sets stay together
@@ -85,7 +95,7 @@ def _dealt_hashes(docs: DataFrame, n: int, parts: int) -> DataFrame:
 
 
 def _shared_hashes(dealt: DataFrame, parts: int) -> DataFrame:
-    """The document rows, and for each set those of its hashes that other sets hold too, with how many do."""
+    """The document rows, and for each part the hashes of its sets that other sets hold too, with how many do."""
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, sets, part = [], [], 0
@@ -93,7 +103,7 @@ def _shared_hashes(dealt: DataFrame, parts: int) -> DataFrame:
             docs = batch.filter(pa.compute.is_valid(batch["n"]))
             if docs.num_rows:
                 none = [None] * docs.num_rows
-                yield batch_of(SHARED, (docs["doc_id"], docs["n"], docs["set_id"], none, none))
+                yield batch_of(HELD, (docs["part"], none, docs["doc_id"], docs["n"], docs["set_id"], none, none, none, none))
             for p, k, s, c in zip(*(batch[x].to_pylist() for x in ("part", "keys", "sets", "counts"))):
                 if k is not None:
                     part = p
@@ -117,17 +127,63 @@ def _shared_hashes(dealt: DataFrame, parts: int) -> DataFrame:
         _, number, count = np.unique(key, return_inverse=True, return_counts=True)
         count = count[number]
         key, held, count = key[count > 1], held[count > 1], count[count > 1]
-        order = np.argsort(held, kind="stable")
-        key, held, count = key[order].astype(np.int64) * parts + part, held[order], count[order].astype(np.int32)
-        ids, begin = np.unique(held, return_index=True)
-        begin = np.append(begin, len(held)).astype(np.int32)
-        for i in range(0, len(ids), 20_000):
-            cut = begin[i : i + 20_001]
-            lists = [pa.ListArray.from_arrays(pa.array(cut - cut[0]), pa.array(x[cut[0] : cut[-1]])) for x in (key, count)]
-            none = [None] * (len(cut) - 1)
-            yield batch_of(SHARED, (none, none, ids[i : i + 20_000], *lists))
+        home = _home(held, parts)
+        order = np.lexsort((held, home))
+        key, held, count = key[order], held[order], count[order].astype("<u4")
+        cuts = np.searchsorted(home[order], np.arange(parts + 1))
+        rows = []
+        for p in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[p], cuts[p + 1]
+            ids, counts = np.unique(held[a:b], return_counts=True)
+            rows.append((p, part, None, None, None, key[a:b].tobytes(), ids.tobytes(), counts.astype("<u4").tobytes(), count[a:b].tobytes()))
+        if rows:
+            yield batch_of(HELD, list(zip(*rows)))
 
-    return map_batches(dealt.repartitionById(parts, F.col("part")), meet, SHARED)
+    return map_batches(dealt.repartitionById(parts, F.col("part")), meet, HELD)
+
+
+def _candidates(shared: DataFrame, parts: int, percent: int) -> DataFrame:
+    """The document rows, and the sets that share enough elements with any others.
+
+    ``elements`` are the shared ones, rarest first. Similar sets have one of their first ``prefix`` in common.
+    """
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, sizes, keys, sets, holders = [], [], [], [], []
+        for batch in batches:
+            docs = batch.filter(pa.compute.is_valid(batch["n"]))
+            if docs.num_rows:
+                none = [None] * docs.num_rows
+                yield batch_of(SETS, (docs["doc_id"], docs["n"], docs["set_id"], none, none))
+                filled = docs.filter(pa.compute.is_valid(docs["set_id"]))
+                name, first = np.unique(filled["set_id"].to_numpy(), return_index=True)
+                names.append(name)
+                sizes.append(filled["n"].to_numpy()[first])
+            for source, k, s, c, h in zip(*(batch[x].to_pylist() for x in ("source", "keys", "sets", "counts", "holders"))):
+                if k is not None:
+                    keys.append(np.frombuffer(k, "<u4").astype(np.int64) * parts + source)
+                    sets.append(np.repeat(np.frombuffer(s, np.int64), np.frombuffer(c, "<u4")))
+                    holders.append(np.frombuffer(h, "<u4"))
+        if not keys:
+            return
+        key, held, count = np.concatenate(keys), np.concatenate(sets), np.concatenate(holders)
+        keys, sets, holders = [], [], []
+        name, first = np.unique(np.concatenate(names), return_index=True)
+        size = np.concatenate(sizes)[first]
+        ids, number, own = np.unique(held, return_inverse=True, return_counts=True)
+        n = size[np.searchsorted(name, ids)]
+        enough = own * 100 >= n * percent
+        kept = enough[number]
+        key, number, count = key[kept], number[kept], count[kept]
+        key = key[np.lexsort((key, count, number))]
+        ids, n, own = ids[enough], n[enough], own[enough]
+        prefix, ends = own + 1 - -(-n * percent // 100), np.concatenate(([0], np.cumsum(own)))
+        for i in range(0, len(ids), 1000):
+            cut = ends[i : i + 1001]
+            elements = pa.ListArray.from_arrays(pa.array(cut - cut[0], pa.int32()), pa.array(key[cut[0] : cut[-1]]))
+            yield batch_of(SETS, ([None] * len(elements), n[i : i + 1000], ids[i : i + 1000], elements, prefix[i : i + 1000].astype(np.int32)))
+
+    return map_batches(shared.repartitionById(parts, F.col("part")), gather, SETS)
 
 
 class Tree:
@@ -220,18 +276,11 @@ def _links(groups: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return map_groups(groups.select(*keys, "set_id", "n", "elements", "label"), keys, join, LINKS)
 
 
-def _candidates(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough elements with any others: set_id, n, elements (rarest first), prefix."""
-    whole = shared.groupBy("set_id").agg(F.sum(F.size("keys")).alias("held"), F.collect_list(F.struct("counts", "keys")).alias("parts"))
-    full = whole.join(sizes, "set_id").where(F.col("held") * 100 >= F.col("n") * percent)
-    ordered = F.array_sort(F.flatten(F.transform("parts", lambda p: F.arrays_zip(p["counts"], p["keys"]))))
-    full = full.withColumn("elements", F.transform(ordered, lambda x: x["keys"]))
-    return full.select("set_id", "n", "elements", (F.col("held") - F.ceil(F.col("n") * percent / 100) + 1).cast("int").alias("prefix"))
+def similar_groups(sets: DataFrame, percent: int) -> DataFrame:
+    """(node, component) of the sets that are similar to another one, directly or through others.
 
-
-def similar_groups(sizes: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
-    """(node, component) of the sets that are similar to another one, directly or through others."""
-    sets = stored(_candidates(sizes, shared, percent))
+    ``sets`` has set_id, n, elements and prefix of each candidate, and is read several times.
+    """
     # Similar sets share one of their rarest elements: parts of this graph can be joined apart.
     first = stored(sets.select("set_id", F.explode(F.slice("elements", 1, F.col("prefix"))).alias("key")))
     heads = stored(first.groupBy("key").agg(F.min("set_id").alias("b"), F.count("*").alias("k")).where("k > 1").drop("k"))
@@ -273,10 +322,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 75) -> DataFrame
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
-    hashes = stored(_shared_hashes(_dealt_hashes(docs, n, parts), parts), "shingles")
-    rows = hashes.where("keys IS NULL").select("doc_id", "n", "set_id")
-    sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min("n").alias("n")))
-    groups = similar_groups(sets.drop("first"), hashes.where("keys IS NOT NULL").select("set_id", "keys", "counts"), percent)
+    shared = _shared_hashes(_dealt_hashes(docs, n, parts), parts)
+    found = stored(_candidates(shared, parts, percent), "shingles")
+    rows = found.where("elements IS NULL").select("doc_id", "n", "set_id")
+    sets = stored(rows.where("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")))
+    groups = similar_groups(found.where("elements IS NOT NULL").drop("doc_id"), percent)
     named = stored(sets.join(groups.withColumnRenamed("node", "set_id"), "set_id", "left")
                         .select("set_id", "first", F.coalesce("component", "set_id").alias("label")))
     firsts = stored(named.groupBy("label").agg(F.min("first").alias("component_id")))
