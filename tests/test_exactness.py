@@ -7,7 +7,7 @@ from datetime import datetime
 import pytest
 
 from tests.conftest import assert_same_rows, data_root, spark_rows
-from tickbars.operators import anomalies, bars, reports
+from tickbars.operators import anomalies, bars, history, reports
 from tickbars.operators.ingest import dead_letters, decode_ticks
 from tickbars.plans import streams
 from tickbars.schemas import ANOMALY, BAR, TICK
@@ -50,6 +50,15 @@ def test_fractional_volume_thresholds_compare_exactly(spark, threshold, flagged)
     assert found.volume_anomaly == flagged
 
 
+def test_scores_stay_the_same_for_volumes_up_to_the_largest(spark):
+    bars = spark.read.parquet(data_root("sf0.001") + "/minute_bars.parquet")
+    factor = (2**63 - 1) // bars.selectExpr("max(total_volume)").first()[0]
+    scores = lambda rows: sorted((r.symbol, r.window_start, r.exchange, r.anomaly_type, r.volume_zscore or 0.0) for r in history.zscore_anomalies(rows, 2.0).collect())
+    usual, large = scores(bars), scores(bars.selectExpr("* EXCEPT (total_volume)", f"total_volume * {factor} AS total_volume"))
+    assert usual and [r[:4] for r in usual] == [r[:4] for r in large]
+    assert [r[4] for r in usual] == pytest.approx([r[4] for r in large], rel=1e-9)
+
+
 def test_a_batch_replayed_without_rows_is_empty(spark):
     log, out = spark.read.schema(ANOMALY).parquet(data_root("sf0.001") + "/anomaly_log.parquet"), fresh_folder(spark, "log")
     append_batch(log, out, 0)

@@ -50,6 +50,12 @@ def replace_bars(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
     return rebuilt.select(*BAR_COLUMNS).unionByName(stored.join(rebuilt, same, "left_anti").select(*BAR_COLUMNS))
 
 
+def _unit(value: Column) -> Column:
+    """The power of ten in which (number of values * largest value) squared fits 38 digits; 1 for usual values."""
+    reach = F.count("*") * F.max(F.abs(value.cast("double")))
+    return F.pow(F.lit(10.0), F.greatest(F.lit(0.0), F.ceil(F.log10(reach)) - 18).cast("double"))
+
+
 def _zscore(value: str, name: str) -> Column:
     """(x - mean) / sample deviation from exact whole-number sums of the earlier rows."""
     n, total, squares = F.col(f"_{name}_n"), F.col(f"_{name}_sum"), F.col(f"_{name}_squares")
@@ -63,13 +69,17 @@ def zscore_anomalies(bars: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     Bars of the same minute do not count for each other, exchanges are pooled, repeats count. Sums
     are kept per symbol and minute, so a task's window grows with minutes, not with bars. Moves are
-    summed in millionths of a percent.
+    summed in millionths of a percent and volumes one by one; only where a symbol's sums of squares
+    would not fit are its values rounded to a larger power of ten, which changes no score noticeably.
     """
     pct = F.col("price_change_pct")
     finite = ~F.isnan(pct) & (F.abs(pct) < float("inf"))
-    rows = bars.withColumns({
-        "_move": F.when(finite, F.round(pct * 1_000_000)).try_cast("decimal(18,0)"),
-        "_volume": F.col("total_volume").cast("decimal(18,0)"),
+    move, volume = F.when(finite, F.round(pct * 1_000_000)), F.col("total_volume")
+    units = bars.groupBy("symbol").agg(_unit(move).alias("_move_unit"), _unit(volume).alias("_volume_unit"))
+    larger = F.round(volume.cast("double") / F.col("_volume_unit"))
+    rows = bars.join(units, "symbol").withColumns({
+        "_move": F.round(move / F.col("_move_unit")).cast("decimal(19,0)"),
+        "_volume": F.when(F.col("_volume_unit") == 1, volume.cast("decimal(19,0)")).otherwise(larger.cast("decimal(19,0)")),
     })
     earlier = Window.partitionBy("symbol").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
     parts = {"n": lambda c: F.count(c).cast("decimal(10,0)"), "sum": F.sum, "squares": lambda c: F.sum(F.col(c) * F.col(c))}
