@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
 from tickbars.llm import fingerprints, language, personal_data, secrets, toxicity
@@ -45,6 +46,14 @@ def test_a_language_in_two_scripts_is_learned_in_both(spark):
     assert language.predict_language(docs.where("doc_id >= 60"), learned).where("rejected").count() == 0
 
 
+def test_an_unlearned_language_in_a_known_script_is_rejected(spark):
+    rows = [(i, prose(i, 60, SOUNDS[name]), name) for i, name in enumerate(sorted(SOUNDS) * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    learned = language.learn_languages(docs.where("lang <> 'bb'"))
+    rejected = {r.lang: r.n for r in language.predict_language(docs, learned).where("rejected").groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    assert rejected.get("bb", 0) >= 36 and rejected.keys() == {"bb"}
+
+
 def test_toxicity_of_unseen_texts(spark, odd_docs, no_docs):
     draw, rows = random.Random(3), []
     for i in range(600):

@@ -2,7 +2,7 @@
 
 A model predicts each letter of a word from the letters before it. Its probabilities lie in
 sorted arrays of n-gram hashes. A text gets the language whose model needs the fewest bits per
-letter; a text that even this model finds far stranger than the texts it has learned from is rejected.
+letter; a text that even this model finds far stranger than unseen texts of its language is rejected.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,8 +25,9 @@ from tickbars.llm.spans import Words
 ORDER, DISCOUNT = 5, 0.75
 #: Bound of the texts learned from: documents per language, and characters of them.
 SAMPLE_DOCS, SAMPLE_CHARS = 400, 600_000
-#: A text of fewer letters is never rejected; others are beyond this many times the strangest learned text.
-FEW_LETTERS, STRANGER = 30, 2.5
+#: A text of fewer letters is never rejected. Others are beyond STRANGER times the bits that 99 of 100
+#: unseen texts stay under; short texts vary more and get FEW_LETTERS / 2 letters' worth of room on top.
+FEW_LETTERS, STRANGER = 30, 1.5
 PREDICTED = "lang_pred string, score double, bits_per_letter double, rejected boolean"
 ADDED = [x.split()[0] for x in PREDICTED.split(", ")]
 
@@ -107,10 +109,28 @@ class Languages:
         return (sums[words.first[1:]] - sums[words.first[:-1]]) / np.maximum(count, 1)[:, None], count
 
 
+def _learned(name: str, texts: pd.Series) -> Languages | None:
+    parts = [spelled(w, np.arange(len(w.starts))) for _, _, w in letter_words(pa.array(texts, pa.string())) if len(w.starts)]
+    if not parts:
+        return None
+    units, place = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
+    return Languages([name], [Model.learn(units, place, np.ones(len(units)))], np.full(1, np.inf))
+
+
+def _limit(name: str, texts: pd.Series) -> float:
+    """Bits per letter from which on a text is strange, told from one half of the texts by a model of the other half."""
+    half, unseen = _learned(name, texts.iloc[::2]), []
+    for _, _, words in letter_words(pa.array(texts.iloc[1::2], pa.string())) if half else ():
+        bits, letters = half.text_bits(words, half.word_bits(words, np.arange(len(words.starts))))
+        unseen.append(bits[letters >= FEW_LETTERS, 0])
+    unseen = np.concatenate(unseen) if unseen else np.zeros(0)
+    return STRANGER * float(np.quantile(unseen, 0.99)) if len(unseen) else np.inf
+
+
 def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> Languages:
     """Learn a model for each value of ``lang`` from a bounded sample of whole texts, drawn by a hash of doc_id.
 
-    Rows without text or language are left out.
+    Rows without text or language are left out. A language with too few texts to tell its limit rejects none.
     """
     known = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.length("text") <= sample_chars // 10)
     names, models, limits = [], [], []
@@ -118,16 +138,10 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
     rows = rows.sort_values(["lang", "place", "text"])  # by the hash, so that the bound of characters favours no script
     for name, texts in sorted(rows.groupby("lang")["text"]):
         texts = texts[texts.str.len().cumsum() <= sample_chars]
-        chunks = [w for _, _, w in letter_words(pa.array(texts, pa.string())) if len(w.starts)]
-        if not chunks:
-            continue
-        parts = [spelled(w, np.arange(len(w.starts))) for w in chunks]
-        units, place = (np.concatenate([p[i] for p in parts]) for i in (0, 1))
-        names.append(name)
-        models.append(Model.learn(units, place, np.ones(len(units))))
-        own = Languages([name], models[-1:], np.zeros(1))
-        bits = [own.text_bits(w, own.word_bits(w, np.arange(len(w.starts)))) for w in chunks]
-        limits.append(STRANGER * max(max(b[n >= FEW_LETTERS].max(initial=0) for b, n in bits), 1))
+        if learned := _learned(name, texts):
+            names.append(name)
+            models += learned.models
+            limits.append(_limit(name, texts))
     return Languages(names, models, np.array(limits))
 
 
@@ -152,7 +166,7 @@ def predict_language(docs: DataFrame, languages: Languages) -> DataFrame:
                 best = bits.argmin(1)
                 least = bits.min(1)
                 score = 1 / np.exp2(np.minimum(least[:, None] - bits, 0) * np.sqrt(letters)[:, None]).sum(1)
-                strange = (letters >= FEW_LETTERS) & (least > learned.limits[best])
+                strange = (letters >= FEW_LETTERS) & (least > learned.limits[best] * (1 + FEW_LETTERS / 2 / np.maximum(letters, 1)))
                 none = letters == 0
                 found.append((names[np.where(none, -1, best)], np.where(none, 0, score), least, none | strange))
             if not found:
