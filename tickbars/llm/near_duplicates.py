@@ -24,8 +24,8 @@ from tickbars.llm.batches import batch_of, map_batches, map_groups, stored
 from tickbars.llm.graph import components
 from tickbars.llm.spans import BASE, byte_chunks, find_words, lower_ascii, mixed, not_blank, shingle_hashes
 
-#: Text per range of hash values, and smallest and largest block that a large group is dealt into.
-RANGE_BYTES, BLOCK, MOST_BLOCK = 12 << 20, 100, 4000
+#: Text per range of hash values (a set's id is sent once for each range it has hashes in), and smallest and largest block that a large group is dealt into.
+RANGE_BYTES, BLOCK, MOST_BLOCK = 24 << 20, 100, 4000
 DEALT = "part int, doc_id long, n long, set_id long, keys binary, sets binary, counts binary"
 HELD = "part int, source int, doc_id long, n long, set_id long, keys binary, sets binary, counts binary, holders binary"
 SETS = "doc_id long, n long, set_id long, elements array<long>, prefix int"
