@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.conftest import prose
@@ -25,6 +29,43 @@ def test_fingerprints_follow_edits(spark, odd_docs, no_docs):
     assert fingerprints.edited_fingerprints(no_docs).count() == 0
 
 
+def _hash(*values) -> int:
+    """Spark's xxhash64 of texts, long (int) and short (bytes) numbers: each value's hash seeds the next one's."""
+    seed = 42
+    for v in values:
+        seed = xxhash.xxh64_intdigest(v.to_bytes(8, "little", signed=True) if isinstance(v, int) else v, seed=seed)
+    return seed - (1 << 64) if seed >> 63 else seed
+
+
+def test_fingerprints_equal_a_plain_version(spark):
+    texts = [prose(i // 2, 60 + i) for i in range(40)] + ["", "one", "two words", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    texts = [t or "" for t in texts]
+    counts = Counter(w for t in texts for w in set(t.split()))
+    lexicon = {w for w, n in counts.items() if 0.002 * 43 <= n <= 0.2 * 43}
+
+    def plain(text: str) -> list[int]:
+        words = set(text.split())
+        held = words & lexicon if len(words & lexicon) >= fingerprints.TERMS else words
+        terms, out = [_hash(w.encode()) for w in held or [text]], []
+        for series in range(fingerprints.SERIES):
+            draws = sorted((_hash(t, series.to_bytes(4, "little")) % (1 << 64)) >> 1 for t in terms)
+            end = 2 << int(math.log2(draws[: fingerprints.TERMS][-1] + 1))
+            out.append(_hash(*[x for x in draws if x < end]))
+        return out
+
+    for r in fingerprints.edited_fingerprints(docs).collect():
+        text, following = texts[r.doc_id], texts[(r.doc_id + 1) % len(texts)]
+        cut = len(text) // 4
+        edited = text[: len(text) - cut] + following[:cut]
+        own, changed = plain(text), plain(edited)
+        assert r.n_chars == len(text) and r.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert r.fingerprint == "-".join(f"{h % (1 << 64):016X}" for h in own)
+        assert r.edited_fingerprint == "-".join(f"{h % (1 << 64):016X}" for h in changed)
+        same = lambda other: (sum(map(int.__eq__, own, other)) / fingerprints.SERIES) ** (1 / fingerprints.MEAN_TERMS)
+        assert r.near_edited == pytest.approx(same(changed)) and r.near_next == pytest.approx(same(plain(following)))
+
+
 def test_languages_of_unseen_texts(spark, odd_docs, no_docs):
     rows = [(i, prose(i, 40, SOUNDS[name]), name) for i, name in enumerate(sorted(SOUNDS) * 40)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")

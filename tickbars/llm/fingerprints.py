@@ -2,8 +2,8 @@
 
 Terms that hardly any or very many documents use say little about what a text is; the rest form
 the lexicon. Several randomised series of ever smaller subsets of the lexicon are drawn by a hash
-of the term. In each series a text is represented by the smallest subset it still has terms in:
-the hash of those distinct terms, sorted. Small edits change few of these hashes.
+of the term. In each series a text is represented by the smallest subset in which it still has
+several terms: the hash of those distinct terms, sorted. Small edits change few of these hashes.
 """
 
 from __future__ import annotations
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 #: Share of documents that a term must occur in, from and to. The lower one bounds the lexicon:
 #: it has at most (mean number of distinct terms of a text) / LEAST terms, however many documents there are.
 LEAST, MOST = 0.002, 0.2
-SERIES, SLOTS = 16, 1 << 15
+#: Series of subsets, and terms of a text that a hash covers at least (up to twice as many, about MEAN_TERMS on average).
+SERIES, TERMS, MEAN_TERMS = 32, 3, 4
+SLOTS = 1 << 15
 
 
 def text_terms(text: Column) -> Column:
@@ -26,16 +28,16 @@ def text_terms(text: Column) -> Column:
 
 
 def lexicon(docs: DataFrame, least: float = LEAST, most: float = MOST) -> Column:
-    """An array of SLOTS places that holds each term of medium rarity at its hash modulo SLOTS, 0 elsewhere.
+    """All terms of medium rarity, as an array of SLOTS places that holds each term at its hash modulo SLOTS.
 
-    Counts every term of every text. Of terms with the same place the highest is kept.
+    Counts every term of every text.
     """
     total = docs.where("text IS NOT NULL").count()
     terms = docs.select(F.explode(text_terms(F.col("text"))).alias("term"))
     used = terms.groupBy("term").count().where(F.col("count").between(least * total, most * total))
-    places = used.groupBy(F.pmod("term", F.lit(SLOTS)).cast("int").alias("place")).agg(F.max("term").alias("term")).collect()
-    held = dict(places)  # at most SLOTS rows
-    return F.split(F.lit(",".join(str(held.get(i, 0)) for i in range(SLOTS))), ",").cast("array<bigint>")
+    places = used.groupBy(F.pmod("term", F.lit(SLOTS)).cast("int").alias("place")).agg(F.concat_ws(",", F.collect_list(F.col("term").cast("string"))).alias("terms"))
+    held = dict(places.collect())  # bounded as said at LEAST
+    return F.from_json(F.lit("[" + ",".join(f"[{held.get(i, '')}]" for i in range(SLOTS)) + "]"), "array<array<bigint>>")
 
 
 def _draw(term: Column, series: Column) -> Column:
@@ -43,28 +45,44 @@ def _draw(term: Column, series: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(term, series), 1)
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed a single time however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _subset_hash(draws: Column) -> Column:
+    """The hash of a text's terms in the smallest subset that has TERMS of them, from its sorted draws.
+
+    Subsets end at powers of two, so this one ends at the next power above the last draw needed.
+    """
+    last = F.get(draws, F.least(F.size(draws), F.lit(TERMS)) - 1)
+    end = F.pow(F.lit(2.0), F.floor(F.log2(last + F.lit(1.0))) + 1)
+    return _once(end, lambda e: F.xxhash64(F.filter(draws, lambda x: x < e)))
+
+
 def with_fingerprint(df: DataFrame, text: str, terms: Column, name: str) -> DataFrame:
     """Add the fingerprint of column ``text`` as an array of SERIES hashes; ``terms`` is a lexicon.
 
-    Equal texts have equal fingerprints. A text without lexicon terms is represented by all its
-    terms, one without any term by itself; null counts as empty.
+    Equal texts have equal fingerprints. A text with fewer than TERMS lexicon terms is represented by
+    all its terms, one without any term by itself; null counts as empty.
     """
-    series = F.array(*[F.lit(i) for i in range(SERIES)])
     df = df.withColumn("_all", text_terms(F.col(text)))
-    df = df.withColumn("_kept", F.filter("_all", lambda t: F.element_at(terms, (F.pmod(t, F.lit(SLOTS)) + 1).cast("int")) == t))
+    df = df.withColumn("_kept", F.filter("_all", lambda t: F.array_contains(F.element_at(terms, (F.pmod(t, F.lit(SLOTS)) + 1).cast("int")), t)))
     own = F.array(F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
-    df = df.withColumn("_kept", F.when(F.size("_kept") > 0, F.col("_kept")).when(F.size("_all") > 0, F.col("_all")).otherwise(own))
-    # The smallest subset with a term of the text ends at the next power of two above its lowest draw.
-    least = F.transform(series, lambda s: F.array_min(F.transform("_kept", lambda t: _draw(t, s))))
-    ends = F.transform(least, lambda x, s: F.struct(s.alias("series"), F.pow(F.lit(2.0), F.floor(F.log2(x + F.lit(1.0))) + 1).alias("end")))
-    df = df.withColumn("_ends", ends)
-    hashes = F.transform("_ends", lambda e: F.xxhash64(F.sort_array(F.filter("_kept", lambda t: _draw(t, e["series"]) < e["end"]))))
-    return df.withColumn(name, hashes).drop("_all", "_kept", "_ends")
+    df = df.withColumn("_kept", F.when(F.size("_kept") >= TERMS, F.col("_kept")).when(F.size("_all") > 0, F.col("_all")).otherwise(own))
+    draws = lambda s: F.sort_array(F.transform("_kept", lambda t: _draw(t, s)))
+    hashes = F.transform(F.array(*[F.lit(i) for i in range(SERIES)]), lambda s: _once(draws(s), _subset_hash))
+    return df.withColumn(name, hashes).drop("_all", "_kept")
 
 
 def likeness(a: str, b: str) -> Column:
-    """Share of series in which two fingerprints agree."""
-    return F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same)) / F.lit(float(SERIES))
+    """About the share of terms that two texts have in common, by their fingerprints: 1 if these are equal, 0 if no hash is.
+
+    Two hashes agree if all the terms they cover do, so the share of equal hashes is about the
+    share of common terms to the power of MEAN_TERMS.
+    """
+    same = F.size(F.filter(F.zip_with(a, b, lambda x, y: x == y), lambda same: same))
+    return F.pow(same / F.lit(float(SERIES)), F.lit(1 / MEAN_TERMS))
 
 
 def as_text(fingerprint: str) -> Column:
@@ -100,6 +118,8 @@ def edited_fingerprints(docs: DataFrame) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, both fingerprints as text, and how alike the
     document's is to the edited text's (near_edited) and to the next document's (near_next).
+    A null text is empty. Repeated rows each count as a document and follow one another; rows
+    without an id come first. Other columns are ignored.
     """
     terms = lexicon(docs)
 
