@@ -94,6 +94,30 @@ def bar_coverage(bars: DataFrame, instruments: DataFrame) -> DataFrame:
         F.col("_gap.size").cast("long").alias("longest_gap"), F.when(F.col("_gap.size") > 0, F.get("minutes", -F.col("_gap.before"))).alias("gap_start"))
 
 
+def symbol_correlations(bars: DataFrame) -> DataFrame:
+    """How closely the minute moves of every two symbols follow each other: Pearson's correlation over their common minutes.
+
+    A symbol's move is the mean change of its distinct bars of a minute, exchanges pooled and
+    non-finite changes left out. The correlation is null with fewer than two common minutes, or
+    where one of the symbols always moved alike. Pairs are summed up before they are shuffled, so
+    what is sent grows with the pairs and not with the minutes.
+    """
+    change = F.col("price_change_pct")
+    # Summed in ascending order, equal changes always have equal means.
+    total = F.aggregate(F.array_sort(F.collect_list(change)), F.lit(0.0), lambda a, x: a + x)
+    moves = bars.distinct().where(finite(change)).groupBy("symbol", "window_start").agg((total / F.count(change)).alias("move"))
+    # Moves are measured in their symbol's largest one, as squares of very large or small ones leave a double's range.
+    largest = moves.groupBy("symbol").agg(F.max(F.abs("move")).alias("largest"))
+    scaled = moves.join(largest, "symbol").withColumn("scaled", F.when(F.col("largest") > 0, F.col("move") / F.col("largest")).otherwise(0.0))
+    one, other = ([F.col("symbol").alias(f"symbol_{x}"), "window_start", F.col("move").alias(f"_{x}"), F.col("scaled").alias(f"_scaled_{x}")] for x in "ab")
+    pairs = scaled.select(*one).join(scaled.select(*other), "window_start").where("symbol_a < symbol_b")
+    varied = (F.min("_a") < F.max("_a")) & (F.min("_b") < F.max("_b"))
+    # F.corr fails on moves that are all alike.
+    together = F.try_divide(F.covar_pop("_scaled_a", "_scaled_b"), F.stddev_pop("_scaled_a") * F.stddev_pop("_scaled_b"))
+    within = F.when(varied & together.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), together)))
+    return pairs.groupBy("symbol_a", "symbol_b").agg(F.count("*").alias("common_minutes"), within.alias("correlation"))
+
+
 def _over(keys: Sequence[str], first: int) -> Window:
     return Window.partitionBy(*keys).orderBy("window_start").rowsBetween(first, 0)
 

@@ -150,6 +150,11 @@ def anomaly_aftermath(spark: SparkSession, root: str, horizons: Sequence[int] =
     return G.anomaly_aftermath(_anomalies(spark, root), _bars(spark, root), horizons)
 
 
+def symbol_correlations(spark: SparkSession, root: str) -> DataFrame:
+    """Which stocks move together, to tell a stock's own anomaly from a move of its group or the market."""
+    return G.symbol_correlations(_bars(spark, root))
+
+
 def bar_coverage(spark: SparkSession, root: str) -> DataFrame:
     """Market minutes without a bar for each watched stock and day, and the longest gap."""
     return G.bar_coverage(_bars(spark, root), read_table(spark, root, "instruments"))
