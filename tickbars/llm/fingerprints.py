@@ -70,8 +70,10 @@ def with_fingerprint(df: DataFrame, text: str, terms: Column, name: str) -> Data
     df = df.withColumn("_kept", F.filter("_all", lambda t: F.array_contains(F.element_at(terms, (F.pmod(t, F.lit(SLOTS)) + 1).cast("int")), t)))
     own = F.array(F.xxhash64(F.coalesce(F.col(text), F.lit(""))))
     df = df.withColumn("_kept", F.when(F.size("_kept") >= TERMS, F.col("_kept")).when(F.size("_all") > 0, F.col("_all")).otherwise(own))
-    draws = lambda s: F.sort_array(F.transform("_kept", lambda t: _draw(t, s)))
-    hashes = F.transform(F.array(*[F.lit(i) for i in range(SERIES)]), lambda s: _once(draws(s), _subset_hash))
+    series = F.array(*[F.lit(i) for i in range(SERIES)])
+    draws = lambda kept, s: F.sort_array(F.transform(kept, lambda t: _draw(t, s)))
+    # Without _once, the optimizer moves the search for a text's terms into the function of each series.
+    hashes = _once(F.col("_kept"), lambda kept: F.transform(series, lambda s: _once(draws(kept, s), _subset_hash)))
     return df.withColumn(name, hashes).drop("_all", "_kept")
 
 
