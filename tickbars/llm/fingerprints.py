@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 #: Share of documents that a term must occur in, from and to. The lower one bounds the lexicon:
 #: it has at most (mean number of distinct terms of a text) / LEAST terms, however many documents there are.
 LEAST, MOST = 0.002, 0.2
-#: Series of subsets, and terms of a text that a hash covers at least (up to twice as many, about MEAN_TERMS on average).
+#: Series of subsets, and terms of a text that a hash covers at the least and, about, on average.
 SERIES, TERMS, MEAN_TERMS = 32, 3, 4
 SLOTS = 1 << 15
 
