@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -71,3 +73,17 @@ def test_cross_query_laws(spark, folder):
     stages = backfill.stage_counts(spark, root).collect()[0]
     assert stages.raw_ticks >= stages.valid_ticks >= stages.clean_ticks >= stages.bars >= stages.multi_tick_bars
     assert stages.clean_ticks == backfill.clean_ticks(spark, root).count()
+
+
+def test_correlations_of_odd_moves(spark):
+    from tickbars.operators.signals import symbol_correlations
+
+    moves = {"UP": [1.0, 2.0, 4.0, float("nan")], "HUGE": [1e200, 2e200, 4e200, 1e200], "DOWN": [-1.0, -2.0, -4.0, 0.0],
+             "FLAT": [0.1, 0.1, 0.1, 0.1], "ONCE": [3.0, None, float("inf"), None], None: [1.0, 2.0, 3.0, 4.0]}
+    rows = [(s, datetime(2024, 5, 6, 9, i), x) for s, xs in moves.items() for i, x in enumerate(xs)]
+    bars = spark.createDataFrame([*rows, rows[0]], "symbol string, window_start timestamp, price_change_pct double")
+    found = {(r.symbol_a, r.symbol_b): (r.common_minutes, r.correlation) for r in symbol_correlations(bars).collect()}
+    assert len(found) == 10
+    assert found["HUGE", "UP"] == (3, pytest.approx(1.0)) and found["DOWN", "UP"] == (3, pytest.approx(-1.0))
+    assert found["FLAT", "UP"] == (3, None) and found["ONCE", "UP"] == (1, None)
+    assert symbol_correlations(bars.limit(0)).count() == 0

@@ -99,8 +99,8 @@ def symbol_correlations(bars: DataFrame) -> DataFrame:
 
     A symbol's move is the mean change of its distinct bars of a minute, exchanges pooled and
     non-finite changes left out. The correlation is null with fewer than two common minutes, or
-    where one of the symbols always moved alike. Pairs are summed up before they are shuffled, so
-    what is sent grows with the pairs and not with the minutes.
+    where one of the symbols always moved alike. Each task sums up its minutes by pair before
+    pairs are shuffled.
     """
     change = F.col("price_change_pct")
     # Summed in ascending order, equal changes always have equal means.
