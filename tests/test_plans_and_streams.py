@@ -13,8 +13,10 @@ import pytest
 from pyspark.errors import AnalysisException
 
 from tests.conftest import data_root
+from tickbars.functions.predicates import valid_tick
+from tickbars.operators import ingest as I
 from tickbars.plans import backfill, gold
-from tickbars.schemas import ANOMALY, BAR, TICK
+from tickbars.schemas import ANOMALY, BAR, MESSAGE, TICK
 from tickbars.sources.layers import append_batch, read_batches, read_layer_stream, write_layer_stream
 from tickbars.sources.tables import read_layer
 from tickbars.streaming import stages as S
@@ -185,3 +187,12 @@ def test_time_filters_push_down_on_written_layers(spark):
     backfill.bars_from_ticks(spark, data_root("sf0.001")).write.parquet(out)
     stored = spark.read.schema(BAR).parquet(out).filter(F.col("window_start") < F.lit("2026-03-04T00:00:00Z").cast("timestamp"))
     assert "LessThan(window_start," in plan(stored)
+
+
+def test_a_filter_on_decoded_ticks_does_not_repeat_the_parsing(spark):
+    value = bytearray(b'{"event_id": "a", "symbol": "X", "price": 2.5, "volume": 1, "event_time": "2026-03-02T04:00:00Z"}')
+    messages = spark.createDataFrame([(None, value, "t", 0, n, None, 0) for n in range(2)], MESSAGE)
+    plans = {1: I.decode_ticks(messages).filter(valid_tick()), 2: I.dead_letters(messages)}
+    for times, df in plans.items():
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("from_json") == times
+    assert [df.count() for df in plans.values()] == [2, 0]
