@@ -4,11 +4,16 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 from collections import defaultdict
 
+import numpy as np
+import pyarrow as pa
+
 from tests.llm.conftest import prose
 from tickbars.llm import contamination, near_duplicates, passages
 from tickbars.llm.graph import components
+from tickbars.llm.spans import byte_chunks
 
 SPACE = r"[^\x20\x09-\x0D]+"
 
@@ -127,3 +132,25 @@ def test_removing_benchmark_passages(spark, odd_docs):
     kept = {r.doc_id: r.text for r in contamination.remove_items(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()}
     assert kept == {1: prose(5, 60) + " . End", 3: "clean text", 4: None}
     assert contamination.remove_items(odd_docs, items.limit(0)).collect() == odd_docs.collect()
+
+
+def test_sets_of_many_texts_need_memory_for_a_few():
+    texts = pa.array([prose(i, 2000) for i in range(300)] + [None])
+    ((_, _, units, offsets),) = byte_chunks(texts, 1 << 30)
+    results, peaks = [], []
+    for find in (lambda: near_duplicates._sets(units, offsets, 5), lambda: near_duplicates._sets_of_texts(texts, 5)):
+        tracemalloc.start()
+        results.append(find())
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert all(np.array_equal(a, b) for a, b in zip(*results, strict=True))
+    assert peaks[1] < peaks[0] * 0.6
+
+
+def test_the_search_for_items_is_sent_each_text_once(spark, monkeypatch):
+    sent, plain = [], contamination.map_batches
+    monkeypatch.setattr(contamination, "map_batches", lambda df, *rest: sent.append(df.schema.simpleString()) or plain(df, *rest))
+    docs = spark.createDataFrame([(1, prose(1, 30)), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("i", prose(2, 12))], "item_id string, text string")
+    assert sorted(contamination.remove_items(docs, items).collect()) == sorted(docs.collect())
+    assert len(sent) == 2 and all(schema.count("text:") == 1 for schema in sent)

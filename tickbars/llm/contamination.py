@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickbars.llm.batches import batch_of, map_batches
@@ -175,6 +175,16 @@ def _blocks(items: DataFrame) -> Iterator[tuple[tuple[str, str], ...]]:
         yield tuple(block)
 
 
+def _beside_text(columns: list[str]) -> Column:
+    """The columns but for the text as one, so that a task is sent each text once."""
+    return F.struct(F.lit(True).alias("_row"), *[F.col(f"`{c}`") for c in columns if c != "text"])
+
+
+def _with_text(columns: list[str]) -> list[Column]:
+    """The columns again, from ``doc`` and the text beside it."""
+    return [F.col("text" if c == "text" else f"doc.`{c}`").alias(c) for c in columns]
+
+
 def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
     """Add to each document which of its words lie in occurrences of item passages.
 
@@ -185,7 +195,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
     no words; a null item text matches nothing and an item without id is found but not named.
     """
     kept = [c for c in docs.columns if c not in ("n_words", "hit_words", "items")]
-    out = docs.select(F.struct(*kept).alias("doc"), "text", F.lit(0).cast("long").alias("n_words"),
+    out = docs.select(_beside_text(kept).alias("doc"), "text", F.lit(0).cast("long").alias("n_words"),
                       F.array().cast("array<int>").alias("hit_words"), F.array().cast("array<string>").alias("items"))
     schema = out.schema
     for block in list(_blocks(items)) or [()]:
@@ -200,7 +210,7 @@ def find_items(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame
                 yield pa.RecordBatch.from_arrays([batch["doc"], batch["text"], *done.columns], names=["doc", "text", *done.schema.names])
 
         out = map_batches(out, search, schema)
-    return out.select("doc.*", "n_words", "hit_words", "items")
+    return out.select(*_with_text(kept), "n_words", "hit_words", "items")
 
 
 def n_hit():
@@ -215,7 +225,7 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
     Documents without such passages stay as they are. Returns the columns of ``docs``.
     """
     hit, columns = n_hit(), docs.columns
-    found = find_items(docs.select(F.struct(*columns).alias("row"), "text"), items, window)
+    found = find_items(docs.select(_beside_text(columns).alias("row"), "text"), items, window)
     kept = found.where(hit <= F.col("n_words") * max_coverage)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,4 +241,4 @@ def remove_items(docs: DataFrame, items: DataFrame, window: int = 10, max_covera
 
     rows = kept.select(F.col("row").alias("doc"), "text", "hit_words")
     done = map_batches(rows, cut, rows.drop("hit_words").schema)
-    return done.select(*[F.col("text" if c == "text" else f"doc.{c}").alias(c) for c in columns])
+    return done.select(*_with_text(columns))

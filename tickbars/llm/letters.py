@@ -14,9 +14,8 @@ from tickbars.llm.spans import BASE, Words, byte_chunks, code_points, find_words
 @functools.cache
 def _alphabet() -> tuple[np.ndarray, np.ndarray]:
     """Lower-case form of each code point, and whether it is a letter."""
-    chars = [chr(i) for i in range(0x110000)]
-    lower = np.array([ord(x) if len(x := c.lower()) == 1 else i for i, c in enumerate(chars)], np.uint32)
-    return lower, np.fromiter((c.isalpha() for c in chars), bool, len(chars))
+    lower = np.fromiter((ord(x) if len(x := chr(i).lower()) == 1 else i for i in range(0x110000)), np.uint32, 0x110000)
+    return lower, np.fromiter((chr(i).isalpha() for i in range(0x110000)), bool, 0x110000)
 
 
 def letter_words(texts: pa.Array) -> Iterator[tuple[int, int, Words]]:

@@ -50,6 +50,15 @@ def _sets(units: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, n
     return hashes, owner, sizes, ids
 
 
+def _sets_of_texts(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_sets`` of all texts, found for a few at a time, since a text's words need many times its own memory."""
+    found = []
+    for row, _, units, offsets in byte_chunks(texts):
+        hashes, owner, sizes, ids = _sets(units, offsets, n)
+        found.append((hashes, owner + row, sizes, ids))
+    return tuple(np.concatenate(x) for x in zip(*found))
+
+
 def _home(ids: np.ndarray, parts: int) -> np.ndarray:
     """The part in which a set's shared hashes come together."""
     return (ids.view(np.uint64) % np.uint64(parts)).astype(np.int64)
@@ -64,9 +73,9 @@ def _dealt_hashes(docs: DataFrame, n: int, parts: int) -> DataFrame:
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            for row, end, units, offsets in byte_chunks(batch["text"], 4 << 20):
+            for row, end, _, _ in byte_chunks(batch["text"], 4 << 20):
                 doc_ids = batch["doc_id"].slice(row, end - row)
-                hashes, owner, sizes, ids = _sets(units, offsets, n)
+                hashes, owner, sizes, ids = _sets_of_texts(batch["text"].slice(row, end - row), n)
                 empty = [None] * len(ids)
                 new = np.zeros(len(ids), bool)
                 for i, x in enumerate(ids.tolist()):  # equal sets of this task are dealt once
